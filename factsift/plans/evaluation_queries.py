@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factsift.operators import curves, metrics
+from factsift.operators import curves, metrics, sinks
+from factsift.session import scratch_path
 from factsift.sources import tables
 
 
@@ -268,3 +269,37 @@ PR_CURVE_SQL = _with(_AREAS, score="score", where=_SCORED) + (
 SCORE_CURVE_AREAS_SQL = _with(_AREAS, score="score", where=_SCORED) + (
     " SELECT run_id, CAST(scored_rows AS BIGINT) AS scored_rows, area_under_roc, area_under_pr FROM ar"
 )
+
+
+def write_report(spark, folder, output: str | None = None):
+    """Writes each run's 13 report lines as a text folder; returns the lines read back.
+
+    A run whose folder already exists under ``output`` fails and is left as
+    it is.  The metrics come from one confusion table checkpointed once, so
+    the formatting and the write do not score the pairs twice.
+    """
+    confusion = _confusion(spark, folder).checkpoint()
+    lines = metrics.format_report(metrics.metrics_report(confusion))
+    target = output or scratch_path(spark, "reports")
+    sinks.write_report_lines(lines, target)
+    return sinks.read_run_lines(spark, target)
+
+
+WRITE_REPORT_SQL = FORMAT_REPORT_SQL
+
+
+def write_score_summary(spark, folder, output: str | None = None):
+    """Overwrites each forest run's two-line summary (weighted F1 and its complement); returns it parsed."""
+    forest = tables.scored_pairs(spark, folder).where(F.col("run_id").startswith("forest"))
+    confusion = metrics.confusion_counts(forest.select("run_id", "label", "prediction"))
+    scores = metrics.weighted_metrics(confusion).select("run_id", "weighted_f1")
+    target = output or scratch_path(spark, "score-summaries")
+    sinks.write_summaries(sinks.summary_lines(spark, scores), target)
+    return sinks.read_summaries(spark, target)
+
+
+WRITE_SCORE_SUMMARY_SQL = _with(_CLASS_STATS, _WEIGHTED, src="(SELECT * FROM scored_pairs WHERE starts_with(run_id, 'forest'))") + (
+    " SELECT run_id, CAST(n AS INTEGER) AS line_no, caption, CAST(v AS DOUBLE) AS value FROM wm,"
+    " (VALUES (1, 'Accuracy'), (2, 'Test Error')) c(n, caption), LATERAL (SELECT CASE WHEN n = 1 THEN weighted_f1"
+    " ELSE 1 - weighted_f1 END AS v)"
+)

@@ -31,3 +31,26 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, mid_dir, name, query, sql):
     assert_same(query(spark, mid_dir), mid_dir, sql)
+
+
+def test_write_report_round_trip_and_refusal(spark, odd_dir):
+    import tempfile
+
+    from factsift.operators import sinks
+
+    out = tempfile.mkdtemp(prefix="reports-") + "/reports"
+    assert_same(eq.write_report(spark, odd_dir, out), odd_dir, eq.WRITE_REPORT_SQL)
+    before = sorted(r.line for r in sinks.read_run_lines(spark, out).collect())
+    with pytest.raises(sinks.ExistingOutputError):
+        eq.write_report(spark, odd_dir, out)
+    assert sorted(r.line for r in sinks.read_run_lines(spark, out).collect()) == before
+
+
+def test_write_score_summary_overwrites(spark, odd_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="summaries-") + "/summaries"
+    first = eq.write_score_summary(spark, odd_dir, out)
+    assert_same(first, odd_dir, eq.WRITE_SCORE_SUMMARY_SQL, places=12)
+    again = eq.write_score_summary(spark, odd_dir, out)
+    assert_same(again, odd_dir, eq.WRITE_SCORE_SUMMARY_SQL, places=12)
