@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factsift.functions.report_text import SUMMARY_CAPTIONS
-from factsift.session import list_dirs
+from factsift.session import list_dirs, path_exists
 
 
 class ExistingOutputError(FileExistsError):
@@ -95,3 +95,27 @@ def read_summaries(spark: SparkSession, output: str) -> DataFrame:
     return lines.select(
         "run_id", "line_no", parts.getItem(0).alias("caption"), parts.getItem(1).cast("double").alias("value")
     )
+
+
+def write_lines(lines: DataFrame, output: str, mode: str = "errorifexists") -> None:
+    """Writes one job's ``(line_no, line)`` rows as a single text file in ``output``.
+
+    Meant for reports of a few lines: they are gathered into one task and
+    sorted by line number.  ``errorifexists`` refuses an existing folder,
+    ``overwrite`` replaces it.
+    """
+    if mode == "errorifexists" and path_exists(lines.sparkSession, output):
+        raise ExistingOutputError(f"output folder {output} already exists; it was left unchanged")
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(output)
+
+
+def read_lines(spark: SparkSession, output: str) -> DataFrame:
+    """``(line_no, line)`` of a folder written by :func:`write_lines`, line_no from 1."""
+    raw = spark.read.text(output).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    # The folder holds one small file; order within it is the written order.
+    order = Window.orderBy("_file", "_row")
+    return raw.select(F.row_number().over(order).cast("int").alias("line_no"), "line")
