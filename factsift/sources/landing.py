@@ -82,7 +82,7 @@ def typed_records(records: DataFrame, keep: list[str]) -> DataFrame:
     fields are named as in the statement table and the counts parsed.
     """
     parsed = split_fields(records)
-    named = [F.col("fields").getItem(i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
+    named = [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     shaped = parsed.select(*keep, "record", "valid", *named)
     counts_ok = F.lit(True)
     for c in COUNT_COLUMNS:
