@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from factsift.functions.report_text import REPORT_CAPTIONS, REPORT_HEADINGS, REPORT_METRICS, fixed6
 from factsift.operators.curves import hard_class_areas
+from factsift.session import checkpoint_dir
 
 NAN = float("nan")
 
@@ -42,6 +43,20 @@ def confusion_counts(
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def kept_confusion_counts(
+    pairs: DataFrame, run_col: str = "run_id", label_col: str = "label", prediction_col: str = "prediction"
+) -> DataFrame:
+    """:func:`confusion_counts`, computed once and checkpointed.
+
+    Every metric reads the confusion table several times (areas, regression
+    and weighted metrics); checkpointing it runs the pass over the pairs
+    once.  The table holds at most runs x classes x classes rows and lives
+    in the shared checkpoint folder, so it survives the loss of an executor.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    return confusion_counts(pairs, run_col, label_col, prediction_col).checkpoint()
+
+
 def class_counts(confusion: DataFrame, run_col: str = "run_id") -> DataFrame:
     """``(run, class, support, predicted, true_positives, total)`` per class seen as a label or a prediction."""
     sides = confusion.select(

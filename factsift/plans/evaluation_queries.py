@@ -16,7 +16,7 @@ from factsift.sources import tables
 
 
 def _confusion(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.confusion_counts(tables.scored_pairs(spark, folder).select("run_id", "label", "prediction"))
+    return metrics.kept_confusion_counts(tables.scored_pairs(spark, folder).select("run_id", "label", "prediction"))
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,7 +162,7 @@ def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def given_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten-metric report of every kept linear model over the test statements."""
     pairs = prediction_pairs_of(spark, folder)
-    confusion = metrics.confusion_counts(pairs, run_col="model_id")
+    confusion = metrics.kept_confusion_counts(pairs, run_col="model_id")
     return metrics.metrics_report(confusion, run_col="model_id")
 
 
