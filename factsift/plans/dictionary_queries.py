@@ -82,6 +82,9 @@ def _upsert_sql() -> str:
 
 UPSERT_CODE_BOOK_SQL = f"WITH {_upsert_sql()}\nSELECT * FROM book"
 
+# CTEs ``rows`` (one row per line_id) and ``book`` (the kept code book extended by them).
+EXTENDED_CODE_BOOK_CTES = _upsert_sql()
+
 
 def dictionary_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of every statement's five category columns from the extended code book."""

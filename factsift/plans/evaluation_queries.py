@@ -212,6 +212,12 @@ rep AS (SELECT a.run_id, u.* FROM ar a JOIN rg r USING (run_id) JOIN wm w USING
     (10, 'multiclass', 'weighted_recall', w.weighted_recall)) v(line_no, section, metric, value)) u)
 """
 
+def report_ctes(src: str) -> str:
+    """CTEs ending in ``rep`` (run_id, line_no, section, metric, value) over ``(run_id, label, prediction)`` rows of ``src``."""
+    parts = (_CLASS_STATS, _WEIGHTED, _REGRESSION, _AREAS, _REPORT_ROWS)
+    return ",".join(p.format(src=src, score="prediction", where="TRUE") for p in parts)
+
+
 METRICS_REPORT_SQL = (
     _with(_CLASS_STATS, _WEIGHTED, _REGRESSION, _AREAS, _REPORT_ROWS)
     + " SELECT run_id, CAST(line_no AS INTEGER) AS line_no, section, metric, CAST(value AS DOUBLE) AS value FROM rep"

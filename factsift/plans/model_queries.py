@@ -16,7 +16,9 @@ from factsift.operators import metrics, models, scoring, svm
 from factsift.operators.cleaning import feature_array
 from factsift.operators.dictionary import CATEGORY_COLUMNS, apply_codes, upsert_code_book
 from factsift.plans.cleaning_queries import clean_statement_rows
-from factsift.plans.common import unique_statements
+from factsift.plans.common import SIX_CLASS_SQL, TWO_CLASS_SQL, count_sql, unique_statements, valid_sql
+from factsift.plans.dictionary_queries import EXTENDED_CODE_BOOK_CTES
+from factsift.plans.evaluation_queries import report_ctes
 from factsift.sources import tables
 
 
@@ -159,6 +161,36 @@ def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return prediction_pairs_of(spark, folder)
 
 
+def _pairs_sql() -> str:
+    joins = " ".join(
+        f"LEFT JOIN book b_{c} ON b_{c}.feature = '{c}' AND b_{c}.value IS NOT DISTINCT FROM v.{c}" for c in CATEGORY_COLUMNS
+    )
+    xs = [f"CAST(b_{c}.code AS DOUBLE)" for c in CATEGORY_COLUMNS] + [
+        f"CAST({count_sql('v.' + c)} AS DOUBLE)" for c in COUNT_COLUMNS
+    ]
+    return (
+        f"{EXTENDED_CODE_BOOK_CTES},\n"
+        f"valid AS (SELECT * FROM rows WHERE split = 'test' AND {valid_sql()}),\n"
+        f"x AS (SELECT v.line_id, v.verdict, [{', '.join(xs)}] AS features FROM valid v {joins}),\n"
+        "w AS (SELECT model_id, any_value(model_kind) AS kind, any_value(num_classes) AS k, class_index, "
+        "list(weight ORDER BY feature_index) AS weights FROM (SELECT DISTINCT * FROM model_weights) GROUP BY model_id, class_index),\n"
+        "m AS (SELECT w.model_id, w.kind, w.k, w.class_index, x.line_id, x.verdict, "
+        "list_sum(list_transform(list_zip(x.features, w.weights), lambda p: p[1] * p[2])) AS margin FROM x CROSS JOIN w),\n"
+        "two AS (SELECT model_id, line_id, verdict, CASE WHEN kind = 'svm' THEN (CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END) "
+        "ELSE (CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END) END AS prediction, "
+        f"CAST({TWO_CLASS_SQL} AS DOUBLE) AS label FROM m WHERE k = 2),\n"
+        "cand AS (SELECT model_id, line_id, verdict, class_index AS c, margin FROM m WHERE k = 6 "
+        "UNION ALL SELECT DISTINCT model_id, line_id, verdict, 0, 0.0 FROM m WHERE k = 6),\n"
+        "six AS (SELECT model_id, line_id, CAST(min(c) FILTER (WHERE margin = mx) AS DOUBLE) AS prediction, "
+        f"CAST(any_value({SIX_CLASS_SQL}) AS DOUBLE) AS label "
+        "FROM (SELECT *, max(margin) OVER (PARTITION BY model_id, line_id) AS mx FROM cand) GROUP BY model_id, line_id),\n"
+        "pairs AS (SELECT model_id, line_id, prediction, label FROM two UNION ALL SELECT model_id, line_id, prediction, label FROM six)"
+    )
+
+
+PREDICTION_PAIRS_SQL = f"WITH {_pairs_sql()}\nSELECT model_id, line_id, prediction, label FROM pairs"
+
+
 def given_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten-metric report of every kept linear model over the test statements."""
     pairs = prediction_pairs_of(spark, folder)
@@ -166,6 +198,13 @@ def given_model_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.metrics_report(confusion, run_col="model_id")
 
 
+GIVEN_MODEL_REPORT_SQL = (
+    f"WITH {_pairs_sql()},\n"
+    + report_ctes("(SELECT model_id AS run_id, label, prediction FROM pairs)")
+    + "\nSELECT run_id AS model_id, CAST(line_no AS INTEGER) AS line_no, section, metric, CAST(value AS DOUBLE) AS value FROM rep"
+)
+
+
 def preview_rows(spark: SparkSession, folder: str, model_id: str = "forest6-a", limit: int = 25) -> DataFrame:
     """The first test statements in file order with the kept forest's votes, probability and class."""
     forests = scoring.load_forests(tables.forest_nodes(spark, folder).where(F.col("model_id") == model_id))
