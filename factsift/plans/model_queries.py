@@ -161,7 +161,7 @@ def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return prediction_pairs_of(spark, folder)
 
 
-def _pairs_sql() -> str:
+def _pairs_sql(split_filter: str = "split = 'test'") -> str:
     joins = " ".join(
         f"LEFT JOIN book b_{c} ON b_{c}.feature = '{c}' AND b_{c}.value IS NOT DISTINCT FROM v.{c}" for c in CATEGORY_COLUMNS
     )
@@ -170,7 +170,7 @@ def _pairs_sql() -> str:
     ]
     return (
         f"{EXTENDED_CODE_BOOK_CTES},\n"
-        f"valid AS (SELECT * FROM rows WHERE split = 'test' AND {valid_sql()}),\n"
+        f"valid AS (SELECT * FROM rows WHERE {split_filter} AND {valid_sql()}),\n"
         f"x AS (SELECT v.line_id, v.verdict, [{', '.join(xs)}] AS features FROM valid v {joins}),\n"
         "w AS (SELECT model_id, any_value(model_kind) AS kind, any_value(num_classes) AS k, class_index, "
         "list(weight ORDER BY feature_index) AS weights FROM (SELECT DISTINCT * FROM model_weights) GROUP BY model_id, class_index),\n"
@@ -190,6 +190,23 @@ def _pairs_sql() -> str:
 
 PREDICTION_PAIRS_SQL = f"WITH {_pairs_sql()}\nSELECT model_id, line_id, prediction, label FROM pairs"
 
+_ALL_SPLITS = _pairs_sql("TRUE")
+
+SCORE_SVM_SQL = (
+    f"WITH {_ALL_SPLITS}\nSELECT m.model_id, m.line_id, m.margin, t.prediction FROM m "
+    "JOIN two t USING (model_id, line_id) WHERE m.kind = 'svm' AND m.k = 2"
+)
+
+SCORE_LOGISTIC_BINARY_SQL = (
+    f"WITH {_ALL_SPLITS}\nSELECT m.model_id, m.line_id, m.margin, 1.0 / (1.0 + exp(-m.margin)) AS probability, "
+    "t.prediction FROM m JOIN two t USING (model_id, line_id) WHERE m.kind = 'logistic' AND m.k = 2"
+)
+
+SCORE_LOGISTIC_MULTICLASS_SQL = (
+    f"WITH {_ALL_SPLITS}\nSELECT c.model_id, c.line_id, list(c.margin ORDER BY c.c) AS margins, "
+    "any_value(s.prediction) AS prediction FROM cand c JOIN six s USING (model_id, line_id) GROUP BY c.model_id, c.line_id"
+)
+
 
 def given_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten-metric report of every kept linear model over the test statements."""

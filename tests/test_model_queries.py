@@ -6,6 +6,9 @@ from oracle import assert_same
 from factsift.plans import model_queries as mq
 
 CASES = [
+    ("score_svm", mq.score_svm, mq.SCORE_SVM_SQL),
+    ("score_logistic_binary", mq.score_logistic_binary, mq.SCORE_LOGISTIC_BINARY_SQL),
+    ("score_logistic_multiclass", mq.score_logistic_multiclass, mq.SCORE_LOGISTIC_MULTICLASS_SQL),
     ("prediction_pairs", mq.prediction_pairs, mq.PREDICTION_PAIRS_SQL),
     ("given_model_report", mq.given_model_report, mq.GIVEN_MODEL_REPORT_SQL),
 ]
