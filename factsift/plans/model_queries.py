@@ -95,14 +95,20 @@ def fit_forest_multiclass(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- kept models
 
 
-def coded_valid_rows(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+def coded_valid_rows(
+    spark: SparkSession, folder: str, extra: list[str] | None = None, raw_copies: dict[str, str] | None = None
+) -> DataFrame:
     """Valid statement rows with features coded by the extended kept code book.
 
     The code book is extended over all statements (whatever their counts),
-    then rows with an invalid count are left out.
+    then rows with an invalid count are left out.  ``raw_copies`` maps new
+    column names to category columns whose value is kept uncoded beside the
+    features.
     """
     extra = extra or []
     rows = unique_statements(spark, folder, ["split", "verdict", *CATEGORY_COLUMNS, *COUNT_COLUMNS, *extra])
+    if raw_copies:
+        rows = rows.select("*", *[F.col(src).alias(name) for name, src in raw_copies.items()])
     book = upsert_code_book(tables.code_book(spark, folder), rows.select("line_id", "split", *CATEGORY_COLUMNS))
     valid = rows.where(all_counts_valid())
     return _features(apply_codes(valid, book.checkpoint()))
@@ -118,10 +124,10 @@ def _features(coded: DataFrame) -> DataFrame:
     )
 
 
-def _linear_scores(spark: SparkSession, folder: str, keep_model) -> DataFrame:
+def _linear_scores(spark: SparkSession, folder: str, keep_model, raw_copies: dict[str, str] | None = None) -> DataFrame:
     kept = [m for m in scoring.load_linear_models(tables.model_weights(spark, folder)) if keep_model(m)]
-    rows = coded_valid_rows(spark, folder)
-    return scoring.score_linear(rows, kept, keep=["line_id", "split", "verdict"])
+    rows = coded_valid_rows(spark, folder, raw_copies=raw_copies)
+    return scoring.score_linear(rows, kept, keep=["line_id", "split", "verdict", *(raw_copies or {})])
 
 
 def score_svm(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +155,11 @@ def score_forest(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_forests(rows, forests, keep=["line_id"])
 
 
-def prediction_pairs_of(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_pairs_of(spark: SparkSession, folder: str, raw_copies: dict[str, str] | None = None) -> DataFrame:
     """(model_id, line_id, prediction, label) for test rows under every kept linear model."""
-    s = _linear_scores(spark, folder, lambda m: True).where(F.col("split") == "test")
+    s = _linear_scores(spark, folder, lambda m: True, raw_copies).where(F.col("split") == "test")
     label = F.when(F.col("num_classes") == 2, L.label_binary("verdict")).otherwise(L.label_ordinal("verdict"))
-    return s.select("model_id", "line_id", "prediction", label.cast("double").alias("label"))
+    return s.select("model_id", "line_id", "prediction", label.cast("double").alias("label"), *(raw_copies or {}))
 
 
 def prediction_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +228,52 @@ GIVEN_MODEL_REPORT_SQL = (
 )
 
 
+def party_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and weighted F1 of every kept linear model per speaker party on the test statements.
+
+    Shows where speaker metadata predicts well and where it does not.  The
+    party is the value as landed (a null party is a group of its own).  The
+    pairs are reduced to one confusion table per (model, party), at most
+    models x parties x classes x classes rows, before any metric step.
+    """
+    pairs = prediction_pairs_of(spark, folder, raw_copies={"party_value": "party"})
+    segment = F.struct("model_id", F.col("party_value").alias("party")).alias("segment")
+    confusion = metrics.kept_confusion_counts(pairs.select(segment, "label", "prediction"), run_col="segment")
+    weighted = metrics.weighted_metrics(confusion, run_col="segment")
+    totals = confusion.groupBy("segment").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("correct"),
+    )
+    joined = totals.join(weighted, totals["segment"].eqNullSafe(weighted["segment"]))
+    return joined.select(
+        totals["segment.model_id"].alias("model_id"),
+        totals["segment.party"].alias("party"),
+        "rows",
+        "correct",
+        "accuracy",
+        "weighted_f1",
+    )
+
+
+PARTY_ACCURACY_REPORT_SQL = (
+    f"WITH {_pairs_sql()},\n"
+    "seg AS (SELECT p.model_id, r.party, p.label, p.prediction FROM pairs p JOIN rows r USING (line_id)),\n"
+    "cc AS (SELECT model_id, party, label, prediction, count(*) AS n FROM seg GROUP BY ALL),\n"
+    "tot AS (SELECT model_id, party, sum(n) AS total, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS correct "
+    "FROM cc GROUP BY ALL),\n"
+    "lab AS (SELECT model_id, party, label AS c, sum(n) AS n_c, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp_c "
+    "FROM cc GROUP BY ALL),\n"
+    "prd AS (SELECT model_id, party, prediction AS c, sum(n) AS q_c FROM cc GROUP BY ALL),\n"
+    "f1 AS (SELECT l.model_id, l.party, sum((l.n_c / t.total) * 2 * l.tp_c / (l.n_c + coalesce(p.q_c, 0))) AS weighted_f1 "
+    "FROM lab l JOIN tot t ON t.model_id = l.model_id AND t.party IS NOT DISTINCT FROM l.party "
+    "LEFT JOIN prd p ON p.model_id = l.model_id AND p.party IS NOT DISTINCT FROM l.party AND p.c = l.c "
+    "GROUP BY l.model_id, l.party)\n"
+    "SELECT t.model_id, t.party, CAST(t.total AS BIGINT) AS rows, CAST(t.correct AS BIGINT) AS correct, "
+    "t.correct / t.total AS accuracy, f.weighted_f1 FROM tot t "
+    "JOIN f1 f ON f.model_id = t.model_id AND f.party IS NOT DISTINCT FROM t.party"
+)
+
+
 def preview_rows(spark: SparkSession, folder: str, model_id: str = "forest6-a", limit: int = 25) -> DataFrame:
     """The first test statements in file order with the kept forest's votes, probability and class."""
     forests = scoring.load_forests(tables.forest_nodes(spark, folder).where(F.col("model_id") == model_id))

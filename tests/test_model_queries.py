@@ -11,6 +11,7 @@ CASES = [
     ("score_logistic_multiclass", mq.score_logistic_multiclass, mq.SCORE_LOGISTIC_MULTICLASS_SQL),
     ("prediction_pairs", mq.prediction_pairs, mq.PREDICTION_PAIRS_SQL),
     ("given_model_report", mq.given_model_report, mq.GIVEN_MODEL_REPORT_SQL),
+    ("party_accuracy_report", mq.party_accuracy_report, mq.PARTY_ACCURACY_REPORT_SQL),
 ]
 
 
