@@ -35,6 +35,9 @@ _RECORDS_CTE = (
 
 SPLIT_LINES_SQL = f"WITH {_RECORDS_CTE}\nSELECT line_id, piece_no, record FROM recs"
 
+# CTEs ``lines`` (one row per line_id) and ``recs`` (its records with piece_no).
+RECORDS_CTES = _RECORDS_CTE
+
 
 def parse_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Each record cut at tabs, with its field count and whether it has the 14 fields."""

@@ -14,7 +14,7 @@ from factsift.functions.counts import COUNT_COLUMNS
 from factsift.operators.dictionary import CATEGORY_COLUMNS
 from factsift.plans.common import count_sql, valid_sql
 from factsift.plans.evaluation_queries import CONFUSION_COUNTS_SQL
-from factsift.plans.landing_queries import LOAD_STATEMENT_FILES_SQL
+from factsift.plans.landing_queries import LOAD_STATEMENT_FILES_SQL, RECORDS_CTES
 from factsift.session import scratch_path
 from factsift.sources import tables
 from factsift.streaming import jobs
@@ -65,6 +65,28 @@ def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_INGEST_LINES_SQL = LOAD_STATEMENT_FILES_SQL
 
 
+def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records per landed file and reason, from landed lines read as a stream."""
+    root = scratch_path(spark, "stream-quarantine")
+    lines = jobs.file_stream(spark, tables.table_path(folder, "statement_lines"))
+    _await(jobs.ingest_lines_stream(lines, f"{root}/tables", f"{root}/checkpoint"))
+    return jobs.quarantine_summary(spark, f"{root}/tables")
+
+
+_COUNTS_OK = " AND ".join(
+    f"{count_sql(f'fields[{i}]')} IS NOT NULL" for i in range(9, 14)
+)
+
+STREAM_QUARANTINE_SUMMARY_SQL = (
+    f"WITH {RECORDS_CTES},\n"
+    "f AS (SELECT line_id, piece_no, file_path, string_split(record, '\t') AS fields FROM recs),\n"
+    "r AS (SELECT line_id, file_path, regexp_extract(file_path, 'landing/([^/]+)/', 1) AS split, "
+    f"CASE WHEN len(fields) <> 14 THEN 'field_count' WHEN NOT ({_COUNTS_OK}) THEN 'bad_count' END AS reason FROM f)\n"
+    "SELECT split, file_path, reason, count(*) AS records, count(DISTINCT line_id) AS lines "
+    "FROM r WHERE reason IS NOT NULL GROUP BY ALL"
+)
+
+
 def stream_score_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Margin and class of each landed statement under every kept SVM model, frozen code book."""
     root = scratch_path(spark, "stream-score")

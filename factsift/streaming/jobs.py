@@ -174,6 +174,18 @@ def ingested_statements(spark: SparkSession, output_root: str) -> DataFrame:
     return PartTable(spark, f"{output_root}/statements").read(TYPED_SCHEMA).drop("batch_id").select(*TYPED_COLUMNS)
 
 
+def quarantine_summary(spark: SparkSession, output_root: str) -> DataFrame:
+    """Per landed file and reason: the quarantined records and the lines they came from.
+
+    Read from the quarantine table of :func:`ingest_lines_stream`, so it
+    counts every record once however often its line was delivered.
+    """
+    bad = ingested_quarantine(spark, output_root)
+    return bad.groupBy("split", "file_path", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("line_id").alias("lines")
+    )
+
+
 def ingested_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
     """The quarantined records written by :func:`ingest_lines_stream`."""
     return PartTable(spark, f"{output_root}/quarantine").read(QUARANTINE_SCHEMA).drop("batch_id").select(*QUARANTINE_COLUMNS)

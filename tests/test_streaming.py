@@ -108,6 +108,7 @@ def test_ingest_lines_once_with_redeliveries(spark, odd_dir):
         "unnest(string_split_regex(regexp_replace(line, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n'))"
     ).fetchone()[0]
     assert quarantined.count() == records - typed
+    assert_same(jobs.quarantine_summary(spark, f"{root}/out"), odd_dir, sq.STREAM_QUARANTINE_SUMMARY_SQL)
 
 
 def test_score_statements_with_frozen_code_book(spark, odd_dir):
