@@ -10,7 +10,8 @@ double counting:
   the same files;
 * re-delivered rows (a ``line_id`` seen before, in any earlier batch) are
   dropped by Spark's stateful de-duplication, whose state is checkpointed
-  with the stream, so no earlier output has to be re-read;
+  with the stream (in RocksDB unless the session chose another state
+  store), so no earlier output has to be re-read;
 * aggregates are written per batch as partial counts (already combined
   inside the batch) and summed when read, so late rows, however old, are
   simply added to their key and no state is kept for them.
@@ -63,6 +64,22 @@ def file_stream(
     return reader.parquet(source)
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store.
+
+    The de-duplicating jobs remember every line_id they have seen; the
+    default provider would hold all of them in executor memory, RocksDB keeps
+    them on local disk and checkpoints them with the stream.  The provider
+    is recorded in a stream's checkpoint at its first start.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def run_stream(stream: DataFrame, checkpoint: str, process, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Starts ``stream`` with ``process(batch, batch_id)`` as its sink."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -153,6 +170,7 @@ def ingest_lines_stream(lines: DataFrame, output_root: str, checkpoint: str, tri
     ``<output_root>/quarantine``.
     """
     spark = lines.sparkSession
+    use_disk_state_store(spark)
     good = PartTable(spark, f"{output_root}/statements")
     bad = PartTable(spark, f"{output_root}/quarantine")
     unique = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
@@ -232,6 +250,7 @@ def score_statements_stream(
     the number of the feature's entries.  Rows with an invalid count are
     skipped.
     """
+    use_disk_state_store(statements.sparkSession)
     book = frozen_copy(code_book, f"{output_root}/code_book")
     svms = [m for m in load_linear_models(model_weights) if m.kind == "svm"]
     parts = PartTable(statements.sparkSession, f"{output_root}/scores")
@@ -269,6 +288,7 @@ def encode_statements_stream(
     never change once given.
     """
     spark = statements.sparkSession
+    use_disk_state_store(spark)
     store = CodeBookStore(spark, f"{output_root}/code_book")
     if not store.versions():
         store.commit(initial_book)
