@@ -15,7 +15,7 @@ def connected(links: DataFrame) -> DataFrame:
     node with very many links costs one row per task.
     """
     ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
-    both = links.select(ways).select("way.a", "way.b").distinct().checkpoint()
+    both = links.select("a", "b").distinct().select(ways).select("way.a", "way.b").checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")).checkpoint()
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))

@@ -160,7 +160,7 @@ def linked_sets(hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tup
 
 
 def _confirmed(docs: DataFrame, families: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between the documents of ``families (node, component)``."""
+    """``(node, component)`` of the linked documents of ``families (node, component)``."""
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = families.join(sizes, "component").select(
         F.col("node").alias("doc_id"),
@@ -168,7 +168,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, words_each: int, percent: i
         "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
     ).checkpoint()
-    if members.count() <= BROADCAST_ROWS:
+    count, largest = members.agg(F.count(F.lit(1)), F.coalesce(F.max("blocks"), F.lit(0))).first()
+    if count <= BROADCAST_ROWS:
         members = F.broadcast(members)
     # A cell is a pair of blocks; a family of one block has the one cell (0, 0).
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -178,10 +179,20 @@ def _confirmed(docs: DataFrame, families: DataFrame, words_each: int, percent: i
     def confirm(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
         hashes, first = shingle_sets(cell.column("text").combine_chunks(), words_each)
-        links = np.array(linked_sets(hashes, first, percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
-
-    return placed.groupBy("component", "low", "high").applyInArrow(confirm, "a bigint, b bigint")
+        # Links lead away from where a class was entered, so each follows the one that reached its first end.
+        entry = np.arange(len(ids))
+        for a, b in linked_sets(hashes, first, percent):
+            entry[b] = entry[a]
+        smallest = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, entry, ids)
+        linked = np.bincount(entry, minlength=len(ids))[entry] > 1
+        return pa.table({"a": ids[linked], "b": smallest[entry][linked]})
+
+    links = placed.groupBy("component", "low", "high").applyInArrow(confirm, "a bigint, b bigint")
+    if largest > 1:
+        return connected(links)
+    # Every family had one cell, which has seen its classes whole.
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -196,9 +207,8 @@ def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFram
     named = sketched.join(sets, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "n_shingles", "first_id", "bands").checkpoint()
     keys = named.where("doc_id = first_id").select("doc_id", F.posexplode("bands").alias("band", "key"))
     hubs = keys.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = keys.join(hubs, ["band", "key"]).where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _confirmed(docs, connected(near), words_each, percent)
-    found = connected(links).select(F.col("node").alias("first_id"), "component")
+    near = keys.join(hubs, ["band", "key"]).where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    found = _confirmed(docs, connected(near), words_each, percent).withColumnRenamed("node", "first_id")
     return named.join(found, "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")
     )
