@@ -161,13 +161,12 @@ def linked_sets(hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tup
 
 def _confirmed(docs: DataFrame, families: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``(node, component)`` of the linked documents of ``families (node, component)``."""
-    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").select(
-        F.col("node").alias("doc_id"),
-        "component",
-        "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
-    ).checkpoint()
+    # At most one family in BLOCK documents is larger than a block.
+    large = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    members = families.join(F.broadcast(large), "component", "left").select(
+        F.col("node").alias("doc_id"), "component", F.coalesce("parts", F.lit(1)).alias("blocks")
+    )
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).checkpoint()
     count, largest = members.agg(F.count(F.lit(1)), F.coalesce(F.max("blocks"), F.lit(0))).first()
     if count <= BROADCAST_ROWS:
         members = F.broadcast(members)
