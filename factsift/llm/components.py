@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-#: Passes after which labels also take their own label's label, which shortens long chains.
-PLAIN_PASSES = 2
-
-
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``: the smallest node that can be reached.
 
     In each pass every node takes the smallest label among its neighbours and
-    itself.  Passes end when the labels' total stands still, as labels only
-    fall.  Groups around one node, the usual case, need two passes; from the
-    third pass on chains shorten by more than half each time.  Labels are
-    aggregated before they are shuffled, so a node with very many links costs
-    one row per task.
+    itself, and then that label's label, so chains shorten by more than half.
+    Passes end when the labels' total stands still, as labels only fall.  Labels
+    are aggregated before they are shuffled, so a node with very many links
+    costs one row per task.
     """
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))
     both = links.select("a", "b").distinct().select(F.explode(ends).alias("way")).select("way.a", "way.b").checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
-    total = F.sum(F.col("component").cast("decimal(38,0)"))
-    before, passes = labels.agg(total).first()[0], 0
+    total, before = F.sum(F.col("component").cast("decimal(38,0)")).alias("total"), None
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
-        if passes >= PLAIN_PASSES:
-            further = near.select(F.col("node").alias("component"), F.col("component").alias("further"))
-            near = near.join(further, "component").select("node", F.least("component", "further").alias("component"))
-        labels, passes = near.checkpoint(), passes + 1
-        after = labels.agg(total).first()[0]
-        if after == before:
+        further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        near = near.join(further, "component").select("node", F.least("component", "further").alias("component"))
+        seen = Observation()
+        labels = near.observe(seen, total).checkpoint()
+        if seen.get["total"] == before:
             return labels
-        before = after
+        before = seen.get["total"]

@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from factsift.llm.text_arrays import IS_SPACE, LOWER, mixed, prefix_sums, runs, slices, stretch_hashes, text_bytes
 
@@ -182,6 +183,7 @@ def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType
     schema = f"doc_id {kinds[0]}, item_id {kinds[1].simpleString()}, passages int, edits int"
+    item_type = to_arrow_type(kinds[1])
     out = spark.createDataFrame([], schema)
     for index in _blocks(benchmark):
         shared = spark.sparkContext.broadcast(index)
@@ -192,7 +194,7 @@ def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found = search(index, batch.column("text"))
                 columns = [
                     batch.column("doc_id").take(pa.array([t for t, _ in found], pa.int64())),
-                    pa.array([index.items[i] for _, i in found]),
+                    pa.array([index.items[i] for _, i in found], item_type),
                     pa.array([len(e) for e in found.values()], pa.int32()),
                     pa.array([min(e) for e in found.values()], pa.int32()),
                 ]

@@ -45,7 +45,7 @@ RATE = 20.0
 #: A pair is ruled out if its best estimate is this much likelier (natural logarithm) than the threshold.
 RULED_OUT = 20.0
 #: Documents of a family that one block holds.
-BLOCK = 2048
+BLOCK = 4096
 #: Largest list of candidates that is broadcast; a longer one is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 

@@ -12,7 +12,7 @@ Training runs in numpy on the Spark driver over a bounded sample of labelled
 texts; scoring runs in the tasks over Arrow batches, whole texts at a time.
 
 Defined results: a null or empty text has no words and all-zero statistics, and
-gets the score of those.  A null stored length counts as 0.  Repeated rows get
+gets the score of those.  A null stored length counts as the training average.  Repeated rows get
 equal scores.  A training sample without both labels raises ``ValueError``.
 """
 
@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,9 +103,14 @@ def features(texts: pa.Array, lengths: np.ndarray) -> Features:
     return Features((w.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64), w.first, 1 / np.sqrt(count), statistics)
 
 
+def standardised(statistics: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Statistics around 0, within 5 spreads; a missing one is average."""
+    return np.nan_to_num(np.clip((statistics - centre) / spread, -5, 5))
+
+
 def raw_scores(model: QualityModel, f: Features) -> np.ndarray:
     """Log-odds of good quality, in time linear in the number of features."""
-    s = (f.statistics - model.centre) / model.spread
+    s = standardised(f.statistics, model.centre, model.spread)
     x = f.value[:, None]
     linear = _sums(model.weights[f.rows], f.first) * f.value + s @ model.weights[WORD_BUCKETS:]
     v, t = model.factors[f.rows], model.factors[WORD_BUCKETS:]
@@ -128,10 +132,11 @@ def fit(texts: list[str | None], lengths: list[float | None], labels: list[int],
     if len(np.unique(y)) < 2:
         raise ValueError("quality training needs texts of both labels")
     rng = np.random.default_rng(seed)
-    stored = np.nan_to_num(np.asarray([np.nan if x is None else x for x in lengths], float))
+    stored = np.asarray([np.nan if x is None else x for x in lengths], float)
     each = [features(pa.array([t], pa.string()), stored[i : i + 1]) for i, t in enumerate(texts)]
     statistics = np.concatenate([f.statistics for f in each])
-    centre, spread = statistics.mean(0), statistics.std(0) + 1e-3
+    known = np.where(np.isnan(statistics), np.nan_to_num(statistics).mean(0), statistics)
+    centre, spread = known.mean(0), known.std(0) + 1e-2
     size = WORD_BUCKETS + STATISTICS
     weights, factors = np.zeros(size), rng.normal(0, 0.02, (size, RANK))
     w_squares, v_squares = np.full(size, 0.1), np.full((size, RANK), 0.1)
@@ -143,7 +148,7 @@ def fit(texts: list[str | None], lengths: list[float | None], labels: list[int],
             rows, inverse = np.unique(each[i].rows, return_inverse=True)
             counts = np.bincount(inverse, minlength=len(rows))
             rows = np.concatenate([rows, extra])
-            s = np.clip((statistics[i] - centre) / spread, -5, 5)
+            s = standardised(statistics[i], centre, spread)
             x = np.concatenate([counts * each[i].value[0], s])
             own = np.concatenate([counts * each[i].value[0] ** 2, s**2])
             v = factors[rows]
@@ -178,7 +183,7 @@ def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> Da
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
-            lengths = pc.fill_null(batch.column("n_chars").cast(pa.float64()), 0).to_numpy(zero_copy_only=False)
+            lengths = batch.column("n_chars").cast(pa.float64()).to_numpy(zero_copy_only=False)
             score = scores(shared.value, batch.column("text"), lengths)
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(score, pa.float64())], names=[key, "score"])
 
