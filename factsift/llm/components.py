@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from factsift.session import checkpoint_dir
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``: the smallest node that can be reached.
 
@@ -14,6 +16,7 @@ def connected(links: DataFrame) -> DataFrame:
     are aggregated before they are shuffled, so a node with very many links
     costs one row per task.
     """
+    checkpoint_dir(links.sparkSession)
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))
     both = links.select("a", "b").distinct().select(F.explode(ends).alias("way")).select("way.a", "way.b").checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from factsift.llm.components import connected
 from factsift.llm.text_arrays import mixed, runs, slices, text_bytes, words
+from factsift.session import checkpoint_dir
 
 BANDS = 20
 BAND_REGISTERS = 4
@@ -201,6 +202,7 @@ def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFram
     are linked from a similarity of ``percent`` hundredths on.  doc_id is an
     integer without nulls or repeats.
     """
+    checkpoint_dir(docs.sparkSession)
     sketched = _sketched(docs, words_each).checkpoint()
     sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     named = sketched.join(sets, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "n_shingles", "first_id", "bands").checkpoint()

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factsift.session import kept
+
 LISTS = 2
 #: Queries per block, and vectors scored at once.
 QUERY_BLOCK = 4096
@@ -107,7 +109,7 @@ def _search_block(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int,
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, lists: int = LISTS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k best vectors for each row of ``(vec_id, embedding)`` that is a query."""
-    rows = usable(vectors, scale).checkpoint()
+    rows = kept(usable(vectors, scale))
     queries = rows.where(is_query)
     sizes = queries.groupBy(F.size("vector").alias("length")).count().collect()
     found = rows.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
