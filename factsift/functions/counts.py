@@ -22,7 +22,7 @@ COUNT_COLUMNS = [
     "pants_on_fire_count",
 ]
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_count(text: Column | str) -> Column:

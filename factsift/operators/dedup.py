@@ -27,9 +27,10 @@ def distinct_rows(df: DataFrame, key: str = "line_id", columns: list[str] | None
 
 
 def drop_redelivered(df: DataFrame, key: str = "line_id", copies_col: str = "copies") -> DataFrame:
-    """One row per key with all columns unchanged and the number of copies seen."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.count(F.lit(1)).cast("int").alias(copies_col),
-    ).select(key, *others, copies_col)
+    """One row per key with all columns unchanged and the number of copies seen.
+
+    Rows sharing a key are copies, so grouping by every column gives one row
+    per key and stays a hash aggregation.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias(copies_col))
+    return counted.select(key, *[c for c in df.columns if c != key], copies_col)

@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factsift.operators.joins import DEFAULT_BROADCAST_LIMIT, lookup_join
+from factsift.operators.joins import BROADCAST_BYTES, lookup_join, table_bytes
 from factsift.operators.ranking import dense_rank_in_groups
+from factsift.session import kept
 
 CATEGORY_COLUMNS = ["subject", "speaker", "speaker_job", "state", "party"]
 
@@ -40,13 +41,14 @@ def first_appearances(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) ->
     """One row per (feature, value): its first (split_rank, line_id) and its row count."""
     pairs = category_values(rows.withColumn("_split_rank", split_rank()), columns, ["_split_rank", "line_id"])
     return pairs.groupBy("feature", "value").agg(
-        F.min(F.struct("_split_rank", "line_id")).alias("_first"),
+        F.min(F.when(F.col("_split_rank") == 0, F.col("line_id"))).alias("_train"),
+        F.min(F.when(F.col("_split_rank") != 0, F.col("line_id"))).alias("_other"),
         F.count(F.lit(1)).alias("rows"),
     ).select(
         "feature",
         "value",
-        F.col("_first._split_rank").alias("first_split_rank"),
-        F.col("_first.line_id").alias("first_line_id"),
+        F.when(F.col("_train").isNotNull(), 0).otherwise(1).alias("first_split_rank"),
+        F.coalesce("_train", "_other").alias("first_line_id"),
         "rows",
     )
 
@@ -59,9 +61,9 @@ def fit_first_seen(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> Da
     other splits.  The distinct-value table is checkpointed because it is
     counted, ranked and joined.
     """
-    firsts = first_appearances(rows, columns).checkpoint()
+    firsts = kept(first_appearances(rows, columns))
     coded = dense_rank_in_groups(firsts, ["feature"], ["first_split_rank", "first_line_id"], "code")
-    return coded.select("feature", "value", "code", "first_line_id", "first_split_rank", "rows").checkpoint()
+    return kept(coded.select("feature", "value", "code", "first_line_id", "first_split_rank", "rows"))
 
 
 def extend_code_book(book: DataFrame, rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -73,11 +75,12 @@ def extend_code_book(book: DataFrame, rows: DataFrame, columns: list[str] = CATE
     """
     firsts = first_appearances(rows, columns)
     known = book.select(F.col("feature").alias("_bf"), F.col("value").alias("_bv"))
-    new = firsts.join(
+    unseen = firsts.join(
         known,
         (firsts["feature"] == known["_bf"]) & firsts["value"].eqNullSafe(known["_bv"]),
         "left_anti",
-    ).checkpoint()
+    )
+    new = kept(unseen)
     ranked = dense_rank_in_groups(new, ["feature"], ["first_split_rank", "first_line_id"], "_new_rank")
     tops = book.groupBy("feature").agg(F.max("code").alias("_top"))
     # One row per feature: broadcast.
@@ -99,25 +102,27 @@ def apply_codes(
     rows: DataFrame,
     dictionary: DataFrame,
     columns: list[str] = CATEGORY_COLUMNS,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    broadcast_bytes: int = BROADCAST_BYTES,
     unknown: str = "null",
 ) -> DataFrame:
     """Replace each category column by its code (bigint).
 
     ``dictionary`` is ``(feature, value, code)``.  Each feature's entries are
-    counted once; features under ``broadcast_limit`` entries are joined by
-    broadcast, larger ones by a shuffle join with hot keys split off.
+    measured once; features of up to ``broadcast_bytes`` are joined by
+    broadcast, larger ones by shuffling.
     ``unknown="size"`` codes values missing from the dictionary as the
     feature's entry count (one shared unknown code); the default leaves null.
     """
     book = dictionary.select("feature", "value", F.col("code").cast("bigint").alias("code"))
-    sizes = {r["feature"]: r["n"] for r in book.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    measured = book.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), table_bytes("value").alias("size")).collect()
+    sizes = {r["feature"]: r["n"] for r in measured}
+    weights = {r["feature"]: r["size"] for r in measured}
     out = rows
     for col in columns:
         entries = book.where(F.col("feature") == F.lit(col)).select(
             F.col("value").alias("_value"), F.col("code").alias("_code")
         )
-        out = lookup_join(out, entries, col, "_value", sizes.get(col, 0), broadcast_limit)
+        out = lookup_join(out, entries, col, "_value", weights.get(col, 0), broadcast_bytes)
         code = F.col("_code")
         if unknown == "size":
             code = F.coalesce(code, F.lit(sizes.get(col, 0)).cast("bigint"))

@@ -1,20 +1,25 @@
 """Size-checked lookup joins.
 
 A lookup table (a category dictionary, a label index) is joined to a large
-fact table.  The lookup side is broadcast only after its row count has been
-checked against ``broadcast_limit``.  A larger lookup side is joined by
-shuffle; because one key may hold a third of all fact rows, the keys that are
-hot on the fact side are split off first and joined by broadcast (there are at
-most ``fact_rows / hot_rows`` of them), so no task receives a hot key's rows.
+fact table.  The lookup side is broadcast only after its size in bytes has been
+checked.  A larger one is joined by one shuffle join, whose hot keys Spark's
+adaptive execution splits at run time (``spark.sql.adaptive.skewJoin.enabled``,
+on by default), so one key may hold a third of all fact rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-DEFAULT_HOT_ROWS = 5_000_000
+BROADCAST_BYTES = 64 << 20
+#: What a row takes beside its text.
+ROW_BYTES = 32
+
+
+def table_bytes(text: str) -> Column:
+    """Aggregate: about how many bytes the rows take in memory, given their text column."""
+    return F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(ROW_BYTES))
 
 
 def lookup_join(
@@ -22,35 +27,14 @@ def lookup_join(
     lookup: DataFrame,
     fact_key: str,
     lookup_key: str,
-    lookup_rows: int | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    lookup_bytes: int | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join ``lookup`` to ``facts`` on ``fact_key <=> lookup_key`` (null matches null).
 
-    ``lookup`` must hold at most one row per key.  ``lookup_rows`` may pass a
-    known row count to save the counting job.
+    ``lookup`` must hold at most one row per key.  ``lookup_bytes`` may pass a
+    known size to save the measuring job.
     """
-    size = lookup.count() if lookup_rows is None else lookup_rows
-    cond = facts[fact_key].eqNullSafe(lookup[lookup_key])
-    if size <= broadcast_limit:
-        return facts.join(F.broadcast(lookup), cond, "left").drop(lookup[lookup_key])
-
-    # Keys whose fact rows exceed hot_rows: a bounded set, found by a partial
-    # aggregation that never moves more than one row per key and partition.
-    hot = (
-        facts.groupBy(F.col(fact_key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .where(F.col("_hot_rows") > hot_rows)
-        .select("_hot_key")
-    )
-    hot_lookup = lookup.join(F.broadcast(hot), lookup[lookup_key].eqNullSafe(hot["_hot_key"]), "left_semi")
-    is_hot = facts.join(F.broadcast(hot), facts[fact_key].eqNullSafe(hot["_hot_key"]), "left_semi")
-    is_cold = facts.join(F.broadcast(hot), facts[fact_key].eqNullSafe(hot["_hot_key"]), "left_anti")
-    hot_part = is_hot.join(
-        F.broadcast(hot_lookup), is_hot[fact_key].eqNullSafe(hot_lookup[lookup_key]), "left"
-    ).drop(hot_lookup[lookup_key])
-    cold_part = is_cold.join(lookup, is_cold[fact_key].eqNullSafe(lookup[lookup_key]), "left").drop(
-        lookup[lookup_key]
-    )
-    return hot_part.unionByName(cold_part)
+    size = (lookup.agg(table_bytes(lookup_key)).first()[0] or 0) if lookup_bytes is None else lookup_bytes
+    side = F.broadcast(lookup) if size <= broadcast_bytes else lookup
+    return facts.join(side, facts[fact_key].eqNullSafe(lookup[lookup_key]), "left").drop(lookup[lookup_key])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from factsift.functions.report_text import REPORT_CAPTIONS, REPORT_HEADINGS, REPORT_METRICS, fixed6
 from factsift.operators.curves import hard_class_areas
-from factsift.session import checkpoint_dir
+from factsift.session import kept
 
 NAN = float("nan")
 
@@ -53,8 +53,7 @@ def kept_confusion_counts(
     once.  The table holds at most runs x classes x classes rows and lives
     in the shared checkpoint folder, so it survives the loss of an executor.
     """
-    checkpoint_dir(pairs.sparkSession)
-    return confusion_counts(pairs, run_col, label_col, prediction_col).checkpoint()
+    return kept(confusion_counts(pairs, run_col, label_col, prediction_col))
 
 
 def class_counts(confusion: DataFrame, run_col: str = "run_id") -> DataFrame:

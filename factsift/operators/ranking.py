@@ -13,6 +13,9 @@ scores), so every order key is unique within its group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +79,10 @@ def running_sums(
         *range_cols,
         *[F.coalesce(F.sum("_total_" + v).over(before), F.lit(0)).alias("_offset_" + v) for v in value_cols],
     )
-    joined = ranked.join(F.broadcast(offsets), on=group_cols + range_cols, how="inner")
+    keys = group_cols + [c for c in range_cols if c not in group_cols]
+    offsets = offsets.withColumnsRenamed({c: "_of_" + c for c in keys})
+    same = reduce(and_, [ranked[c].eqNullSafe(offsets["_of_" + c]) for c in keys])
+    joined = ranked.join(F.broadcast(offsets), same)
     return joined.select(
         *df.columns,
         *[(F.col("_offset_" + v) + F.col("_local_" + v)).alias(prefix + v) for v in value_cols],

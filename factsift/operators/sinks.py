@@ -9,6 +9,8 @@ for ``run_id`` and the file's row order for the line number.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def write_report_lines(lines: DataFrame, output: str, run_col: str = "run_id") -
     names the runs that were refused.  Returns the runs written.
     """
     spark = lines.sparkSession
-    existing = {d.removeprefix("run_id=") for d in list_dirs(spark, output) if d.startswith("run_id=")}
+    # Spark escapes some characters of a run id in its folder name.
+    existing = {unquote(d.removeprefix("run_id=")) for d in list_dirs(spark, output) if d.startswith("run_id=")}
     runs = [r[0] for r in lines.select(run_col).distinct().collect()]
     refused = sorted(r for r in runs if r in existing)
     fresh = sorted(r for r in runs if r not in existing)
@@ -57,7 +60,7 @@ def write_report_lines(lines: DataFrame, output: str, run_col: str = "run_id") -
 
 def read_run_lines(spark: SparkSession, output: str) -> DataFrame:
     """``(run_id, line_no, line)`` of the run folders under ``output``, line_no from 1."""
-    raw = spark.read.option("basePath", output).text(f"{output.rstrip('/')}/run_id=*").select(
+    raw = spark.read.schema("value string, run_id string").option("basePath", output).text(f"{output.rstrip('/')}/run_id=*").select(
         F.col("run_id").cast("string").alias("run_id"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),

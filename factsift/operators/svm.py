@@ -24,6 +24,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factsift.session import kept
+
 
 @dataclass
 class SvmStep:
@@ -71,7 +73,7 @@ def fit_svm_subgradient(
         num_features,
         features_col,
     ).select((2 * F.col("y") - 1).alias("s"), *[f"x{j}" for j in range(num_features)])
-    data = data.checkpoint().persist()
+    data = kept(data).persist()
     try:
         n = data.count()
         w = [0.0] * num_features

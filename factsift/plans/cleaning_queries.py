@@ -101,16 +101,16 @@ QUARANTINE_BAD_STATEMENTS_SQL = (
 )
 
 
-def clean_statement_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Model-ready rows of the valid statements (shared by several queries)."""
-    rows = valid_statements(spark, folder, extra=["statement"])
+def clean_statement_rows(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+    """Model-ready rows of the valid statements (shared by several queries), with the ``extra`` columns."""
+    rows = valid_statements(spark, folder, extra=extra)
     dictionary = fit_first_seen(rows.select("line_id", "split", *CATEGORY_COLUMNS))
     return cleaning.clean_records(rows, dictionary)
 
 
 def clean_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Both label codes, five first-seen category codes and five integer counts per row."""
-    c = clean_statement_rows(spark, folder)
+    c = clean_statement_rows(spark, folder, extra=["statement"])
     return c.select(
         "line_id", "split", "label_six", "label_two", "statement", *CATEGORY_COLUMNS, *COUNT_COLUMNS
     )

@@ -9,7 +9,7 @@ from factsift.functions import labels as L
 from factsift.operators.dictionary import CATEGORY_COLUMNS, apply_codes, fit_first_seen, upsert_code_book
 from factsift.plans.cleaning_queries import DICTIONARY_CODES_SQL_CTE
 from factsift.plans.common import SIX_CLASS_SQL, UNIQUE_STATEMENTS_CTE, VALID_ROWS_CTE, unique_statements, valid_statements
-from factsift.session import scratch_path
+from factsift.session import kept, scratch_path
 from factsift.sources import tables
 from factsift.sources.code_book_store import CodeBookStore
 
@@ -89,7 +89,7 @@ EXTENDED_CODE_BOOK_CTES = _upsert_sql()
 def dictionary_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of every statement's five category columns from the extended code book."""
     rows = unique_statements(spark, folder, ["split", *CATEGORY_COLUMNS])
-    book = upsert_code_book(tables.code_book(spark, folder), rows).checkpoint()
+    book = kept(upsert_code_book(tables.code_book(spark, folder), rows))
     return apply_codes(rows, book).select("line_id", "split", *CATEGORY_COLUMNS)
 
 

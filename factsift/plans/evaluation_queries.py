@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factsift.operators import curves, metrics, sinks
-from factsift.session import scratch_path
+from factsift.session import kept, scratch_path
 from factsift.sources import tables
 
 
@@ -284,7 +284,7 @@ def write_report(spark, folder, output: str | None = None):
     it is.  The metrics come from one confusion table checkpointed once, so
     the formatting and the write do not score the pairs twice.
     """
-    confusion = _confusion(spark, folder).checkpoint()
+    confusion = kept(_confusion(spark, folder))
     lines = metrics.format_report(metrics.metrics_report(confusion))
     target = output or scratch_path(spark, "reports")
     sinks.write_report_lines(lines, target)

@@ -19,18 +19,20 @@ from factsift.plans.cleaning_queries import clean_statement_rows
 from factsift.plans.common import SIX_CLASS_SQL, TWO_CLASS_SQL, count_sql, unique_statements, valid_sql
 from factsift.plans.dictionary_queries import EXTENDED_CODE_BOOK_CTES
 from factsift.plans.evaluation_queries import report_ctes
+from factsift.session import kept
 from factsift.sources import tables
 
 
 def training_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Train rows of the labelled examples: label_two, label_six, features."""
+    """Train rows of the labelled examples, computed once: label_two, label_six, features."""
     c = clean_statement_rows(spark, folder).where(F.col("split") == "train")
-    return c.select(
+    examples = c.select(
         "line_id",
         F.col("label_two").cast("double").alias("label_two"),
         F.col("label_six").cast("double").alias("label_six"),
         feature_array().alias("features"),
     )
+    return kept(examples)
 
 
 def _weights_rows(spark: SparkSession, weights: list[float]) -> DataFrame:
@@ -111,7 +113,7 @@ def coded_valid_rows(
         rows = rows.select("*", *[F.col(src).alias(name) for name, src in raw_copies.items()])
     book = upsert_code_book(tables.code_book(spark, folder), rows.select("line_id", "split", *CATEGORY_COLUMNS))
     valid = rows.where(all_counts_valid())
-    return _features(apply_codes(valid, book.checkpoint()))
+    return _features(apply_codes(valid, kept(book)))
 
 
 def _features(coded: DataFrame) -> DataFrame:
@@ -280,6 +282,6 @@ def preview_rows(spark: SparkSession, folder: str, model_id: str = "forest6-a",
     rows = unique_statements(spark, folder, ["split", "verdict", *CATEGORY_COLUMNS, *COUNT_COLUMNS])
     book = upsert_code_book(tables.code_book(spark, folder), rows.select("line_id", "split", *CATEGORY_COLUMNS))
     first = rows.where((F.col("split") == "test") & all_counts_valid()).orderBy("line_id").limit(limit)
-    coded = _features(apply_codes(first, book.checkpoint()))
+    coded = _features(apply_codes(first, kept(book)))
     scored = scoring.score_forests(coded, forests, keep=["line_id", "verdict"])
     return scored.select("line_id", L.label_ordinal("verdict").alias("label_six"), "votes", "probability", "prediction")

@@ -34,6 +34,11 @@ class CodeBookStore:
                     out.append(number)
         return sorted(out)
 
+    def _next_number(self) -> int:
+        """One more than any version number in use, complete or left unfinished by a failed writer."""
+        names = [n for n in list_dirs(self.spark, self.root) if n.startswith("version=")]
+        return max([int(n.split("=", 1)[1]) for n in names], default=0) + 1
+
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
 
@@ -46,8 +51,7 @@ class CodeBookStore:
 
     def commit(self, book: DataFrame) -> int:
         """Write ``book`` as the next version; fails if another writer took that number."""
-        versions = self.versions()
-        number = (versions[-1] + 1) if versions else 1
+        number = self._next_number()
         book.select("feature", "value", F.col("code").cast("bigint")).write.mode("errorifexists").parquet(
             self._path(number)
         )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from factsift.functions.counts import COUNT_COLUMNS, parse_count
 from factsift.operators.dedup import distinct_rows
+from factsift.session import scratch_path
 
 # Names of the 14 tab-separated fields of a statement record, in file order.
 RECORD_FIELDS = [
@@ -70,8 +71,8 @@ def split_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
 
 
 def split_of(path_col: str = "file_path") -> F.Column:
-    """The split named by the folder after ``landing/`` in a file path."""
-    return F.regexp_extract(F.col(path_col), r"landing/([^/]+)/", 1)
+    """The split that a file belongs to: the name of its folder."""
+    return F.regexp_extract(F.col(path_col), r"([^/]+)/[^/]+$", 1)
 
 
 def typed_records(records: DataFrame, keep: list[str]) -> DataFrame:
@@ -113,6 +114,8 @@ def load_lines(
     """
     if mode not in ("fail", "quarantine"):
         raise ValueError(f"mode must be 'fail' or 'quarantine', not {mode!r}")
+    if mode == "quarantine" and quarantine is None:
+        raise ValueError("quarantine mode needs a quarantine folder")
     records = typed_records(landed_records(lines), keep=["line_id", "file_path", "piece_no"])
     records = records.withColumn("split", split_of("file_path"))
     spark = lines.sparkSession
@@ -127,8 +130,6 @@ def load_lines(
     good.write.mode("errorifexists").parquet(output)
     kept_bad = None
     if mode == "quarantine":
-        if quarantine is None:
-            raise ValueError("quarantine mode needs a quarantine folder")
         bad_rows = records.where(F.col("reason").isNotNull()).select(
             "line_id", "piece_no", "split", "file_path", "reason", "record"
         )
@@ -152,15 +153,20 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     takes at least one byte, so ids never collide and need no global sort:
     only the first row id of each split is aggregated, a table as small as
     the number of splits.
+
+    Spark may cut files differently each time it scans them, so the lines are
+    read once, into a table in the checkpoint folder, and numbered from that.
     """
     root = landing.rstrip("/")
-    raw = spark.read.text(f"{root}/*/*.tsv").select(
+    copy = scratch_path(spark, "landed-lines")
+    spark.read.text(f"{root}/*/*.tsv").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
-    )
-    splits = raw.groupBy("file_path", "block_start").agg(F.min("row_id").alias("first_row")).checkpoint()
+    ).write.parquet(copy)
+    raw = spark.read.parquet(copy)
+    splits = raw.groupBy("file_path", "block_start").agg(F.min("row_id").alias("first_row"))
     files = splits.select("file_path").distinct()
     files = files.withColumn("file_no", F.row_number().over(Window.orderBy("file_path")) - 1)
     splits = splits.join(files, "file_path")
@@ -170,6 +176,13 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     position = F.col("block_start") + F.col("row_id") - F.col("first_row")
     return ranked.select(
         (F.col("file_no") * F.lit(1 << 40) + position).cast("bigint").alias("line_id"),
-        F.regexp_replace("file_path", r"^.*/(landing/)", "$1").alias("file_path"),
+        F.regexp_extract("file_path", r"[^/]+/[^/]+/[^/]+$", 0).alias("file_path"),
         "line",
     )
+
+
+def load_landing(
+    spark: SparkSession, landing: str, output: str, quarantine: str | None = None, mode: str = "fail"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Loads a folder of ``<split>/<file>.tsv`` files into the typed statement table, as :func:`load_lines` does."""
+    return load_lines(read_landing(spark, landing), output, quarantine, mode)

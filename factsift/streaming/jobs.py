@@ -24,6 +24,7 @@ service passes ``{"processingTime": "1 minute"}`` instead.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from factsift.operators import metrics
 from factsift.operators.cleaning import feature_array
 from factsift.operators.dictionary import CATEGORY_COLUMNS, apply_codes
 from factsift.operators.scoring import load_linear_models, score_linear
-from factsift.session import is_directory, path_exists
+from factsift.session import is_directory, list_dirs, path_exists
 from factsift.sources.code_book_store import CODE_BOOK_SCHEMA, CodeBookStore
 from factsift.sources.landing import RECORD_FIELDS, split_of, split_records, typed_records
 from factsift.streaming.parts import PartTable
@@ -224,11 +225,20 @@ def _with_features(coded: DataFrame) -> DataFrame:
 
 
 def frozen_copy(book: DataFrame, path: str) -> DataFrame:
-    """The code book as first saved at ``path``; saved now if this is the first start."""
+    """The code book as first saved under ``path``; saved now if no earlier start completed that.
+
+    Each start saves to a folder of its own, so one that died while saving
+    does not stand in the way of the next.
+    """
     spark = book.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        book.select("feature", "value", F.col("code").cast("bigint")).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(CODE_BOOK_SCHEMA).parquet(path)
+
+    def complete() -> list[str]:
+        return sorted(n for n in list_dirs(spark, path) if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+    if not complete():
+        target = f"{path}/copy-{uuid.uuid4().hex}"
+        book.select("feature", "value", F.col("code").cast("bigint")).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(CODE_BOOK_SCHEMA).parquet(f"{path}/{complete()[0]}")
 
 
 SCORE_COLUMNS = ["model_id", "line_id", "margin", "prediction", "landed_at"]
