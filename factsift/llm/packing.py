@@ -76,12 +76,12 @@ def tokenised(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(shared.value).encode
+        encode = tokenizer(shared.value).encode_to_numpy
         task, seen, whole = TaskContext.get().partitionId(), np.zeros(length, np.int64), 0
         for batch in slices(rows):
             ids, sizes, numbers, wholes = [], [], [], []
             for text in batch.column("text").to_pylist():
-                tokens = np.array([*encode(text or "", allowed_special="all"), end_id], "<u2")
+                tokens = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u2")
                 tail = len(tokens) % length
                 ids.append(tokens.tobytes())
                 sizes.append(len(tokens))
