@@ -24,9 +24,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factsift.llm.text_arrays import slices, text_bytes, words
+from factsift.llm.training_sample import labelled_sample
 
 WORD_BUCKETS = 1 << 15
 RANK = 4
@@ -165,15 +165,9 @@ def fit(texts: list[str | None], lengths: list[float | None], labels: list[int],
     return QualityModel(bias, weights, factors, centre, spread)
 
 
-def fit_on(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Trains on at most ``training_rows`` rows of ``(doc_id, text, n_chars, quality)``, those of smallest hashed doc_id."""
-    sample = (
-        labelled.where(F.col("quality").isNotNull())
-        .select("text", "n_chars", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("_order"), "doc_id")
-        .orderBy("_order", "doc_id")
-        .limit(training_rows)
-        .toPandas()
-    )
+def fit_on(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
+    """Trains on at most ``training_rows`` rows of ``docs (doc_id, text, n_chars)`` that ``labels (doc_id, quality)`` marks."""
+    sample = labelled_sample(docs.select("doc_id", "text", "n_chars"), labels, "quality", training_rows)
     return fit(sample["text"].tolist(), sample["n_chars"].tolist(), sample["quality"].tolist())
 
 

@@ -52,9 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a machine trained on the learning four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(remainder(5) != 0).select("doc_id", "quality")
-    model = quality.fit_on(docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
-    return quality.score_texts(docs, model).select(
+    labels = read_table(spark, folder, "labels").where(remainder(5) != 0)
+    return quality.score_texts(docs, quality.fit_on(docs, labels)).select(
         "doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 

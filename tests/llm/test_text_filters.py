@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factsift.llm import decontamination, pseudonyms, quality, toxicity, url_lists
+from factsift.llm.training_sample import labelled_sample
 
 
 def plain(rng, size=60):
@@ -39,6 +40,17 @@ def test_quality_separates_held_out_texts(spark):
     assert len(scored) == 102 and all(0 <= s <= 1 for s in scored.values())
 
 
+def test_training_sample_is_bounded_and_steady(spark):
+    docs = spark.createDataFrame([(n, f"text {n}", "x") for n in range(50)] + [(7, "text 7", "x"), (None, "none", "x")], "doc_id bigint, text string, toxic string").select("doc_id", "text")
+    labels = spark.createDataFrame([(n, None if n == 3 else n % 2) for n in range(1, 90)], "doc_id bigint, toxic int")
+    whole = labelled_sample(docs, labels, "toxic", 1000)
+    assert sorted(whole["doc_id"]) == sorted([n for n in range(1, 50) if n != 3] + [7])
+    assert all(r.toxic == r.doc_id % 2 and r.text == f"text {r.doc_id}" for r in whole.itertuples())
+    part = labelled_sample(docs.repartition(5), labels, "toxic", 10)
+    assert list(part["doc_id"]) == list(whole["doc_id"][:10])
+    assert len(labelled_sample(docs.limit(0), labels, "toxic", 10)) == 0
+
+
 def test_interactions_equal_the_sum_over_all_pairs():
     model = quality.fit(["good text here", "BAD $$$ 1", "fine words", "## !!"], [1, 2, 3, 4], [1, 0, 1, 0])
     f = quality.features(pa.array(["good $$$ words"]), quality.np.array([3.0]))
