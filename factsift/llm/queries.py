@@ -31,9 +31,8 @@ def remainder(divisor: int) -> F.Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The network trained on the learning two thirds of the labelled documents."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    labels = read_table(spark, folder, "labels").where(remainder(3) != 1).select("doc_id", "toxic")
-    return toxicity.fit_on(docs.join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").where(remainder(3) != 1)
+    return toxicity.fit_on(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factsift.llm.text_arrays import mixed, slices, stretch_hashes, text_bytes, words
+from factsift.llm.training_sample import labelled_sample
 
 #: Rows of the embedding table; one more row stands for padding.
 BUCKETS = 1 << 15
@@ -202,19 +202,9 @@ def _adagrad_rows(a: np.ndarray, rows: np.ndarray, gradient: np.ndarray, squares
     np.add.at(a, rows, -rate * gradient / np.sqrt(s[rows]))
 
 
-def fit_on(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Trains on at most ``training_rows`` rows of ``(doc_id, text, lang, toxic)``.
-
-    The sample is the rows of smallest hashed doc_id, so it is the same on
-    every run and spread over sources.  Rows without a label are left out.
-    """
-    sample = (
-        labelled.where(F.col("toxic").isNotNull())
-        .select("text", "lang", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("_order"), "doc_id")
-        .orderBy("_order", "doc_id")
-        .limit(training_rows)
-        .toPandas()
-    )
+def fit_on(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Trains on at most ``training_rows`` rows of ``docs (doc_id, text, lang)`` that ``labels (doc_id, toxic)`` marks."""
+    sample = labelled_sample(docs.select("doc_id", "text", "lang"), labels, "toxic", training_rows)
     return fit(sample["text"].tolist(), sample["toxic"].tolist(), sample["lang"].tolist())
 
 
