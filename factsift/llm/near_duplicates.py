@@ -208,7 +208,10 @@ def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFram
     named = sketched.join(sets, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "n_shingles", "first_id", "bands").checkpoint()
     keys = named.where("doc_id = first_id").select("doc_id", F.posexplode("bands").alias("band", "key"))
     hubs = keys.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = keys.join(hubs, ["band", "key"]).where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    # A document and its hubs, at most one a band, all link to the smallest hub: large families share
+    # their hubs, so few links besides one a document remain.
+    met = keys.join(hubs, ["band", "key"]).where("doc_id != hub").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
+    near = met.select(F.explode(F.array_append("hubs", F.col("doc_id"))).alias("a"), F.array_min("hubs").alias("b")).where("a != b")
     found = _confirmed(docs, connected(near), words_each, percent).withColumnRenamed("node", "first_id")
     return named.join(found, "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")
