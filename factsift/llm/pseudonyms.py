@@ -19,8 +19,9 @@ The rewrite is a projection: no shuffle, no Python on the executors.  Texts
 without a digit or an at sign are passed on untouched.
 
 Defined results: null and empty texts stay as they are.  Digits that fail their
-check, such as 999.1.1.1 or 2023-02-30, are left alone.  Other columns,
-whatever their names, are unchanged.
+check, such as 999.1.1.1 or 2023-02-30, are left alone.  Values that follow each
+other are replaced one by one, each as if it stood alone.  Other columns, whatever
+their names, are unchanged.
 """
 
 from __future__ import annotations
@@ -37,14 +38,31 @@ DAY_SIDES = (366, 200)
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}(?![\w-])"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
-PHONE = (
-    r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-    r"|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)"
-)
+LOCAL_PHONE = r"(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)"
 IP_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d.])\d\d\.\d\d\.\d{4}(?!\.?\d)|(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])"
 SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+SOLID_CARD = r"(?<!\d)\d{13,19}(?!\d)"
+#: Values whose form no group of a card or phone number has, and those that may look like some of its groups.
+_DISTINCT = "|".join([EMAIL, HEX_KEY, IP_ADDRESS, DATE, SOLID_CARD])
+_OTHERS = "|".join([_DISTINCT, LOCAL_PHONE, SOCIAL_SECURITY])
+#: Successive groups of digits, up to where another value begins; :func:`_cards` finds the card numbers among them.
+CARD = rf"{SOLID_CARD}|(?<!\d)(?=\d(?:\d|[ -](?!{_OTHERS})\d){{12}})\d++(?:[ -](?!{_OTHERS})\d++)*+"
+#: A card number as it is usually written, so that it can be told from digits around it.
+USUAL_CARD = r"(?:\d{13,19}|(?:2[2-7]|[3-6]\d)\d\d(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|3\d{3}[ -]\d{6}[ -]\d{4,5})"
+#: A card number begins here, and none with the next group.
+_CARD_BEGINS = rf"(?!\d{{2,4}}[ -]{USUAL_CARD}(?!\d)){USUAL_CARD}(?!\d)"
+_ABROAD = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
+_LAST_GROUP = rf"(?:(?:[ .-](?!{_OTHERS}|{_CARD_BEGINS}))?\d{{2,4}}(?!:?\d))?(?!\d)"
+PHONE = "|".join(
+    [
+        r"(?<![\d+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+        rf"{_ABROAD}(?:(?:[ .-](?!{_OTHERS}|{_CARD_BEGINS}))?\d{{2,4}}){{2}}{_LAST_GROUP}",
+        # Groups that only look like another value, as in +49 30 123 456 7890.
+        rf"{_ABROAD}(?:(?:[ .-](?!{_DISTINCT}))?\d{{2,4}}){{2}}{_LAST_GROUP}",
+        LOCAL_PHONE,
+    ]
+)
 PERSONAL = "|".join([EMAIL, HEX_KEY, PHONE, IP_ADDRESS, DATE, SOCIAL_SECURITY, CARD])
 
 
@@ -96,12 +114,30 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _card(key: str) -> str:
+def _cards(key: str) -> str:
+    """Replaces the card numbers among the groups of digits ``m``.
+
+    The groups are cut where a usual card number with a right check digit ends, so
+    an expiry date or a security code beside it is no part of it.  A piece without
+    one is taken for a card number as a whole if its length and check digit fit.
+    """
     payload = _permuted_signs("left(d, length(d) - 1)", key, "card")
     check = "filter(sequence(0, 9), n -> luhn_check(concat(p, n)))[0]"
     whole = _let("p", payload, f"concat(p, {check})")
-    changed = _let("q", whole, _in_format("m", "q"))
-    return _let("d", "regexp_replace(m, '[^0-9]', '')", f"if(luhn_check(d), {changed}, m)")
+    changed = _let("q", whole, _in_format("x", "q"))
+    card = _let("d", "regexp_replace(x, '[^0-9]', '')", f"if(length(d) between 13 and 19 and luhn_check(d), {changed}, x)")
+    tail = "array_join(slice(h, f, 5), '')"
+    ends = f"{tail} rlike r'^{USUAL_CARD}[ -]?$' and luhn_check(regexp_replace({tail}, '[^0-9]', ''))"
+    first = f"get(filter(sequence(greatest(1, size(h) - 4), size(h)), f -> {ends}), 0)"
+    cut = f"""if(b is null, struct(t.done as done, h as held), struct(
+        concat(t.done, array(array_join(slice(h, 1, b - 1), ''), array_join(slice(h, b, 5), ''))) as done,
+        cast(array() as array<string>) as held))"""
+    pieces = rf"""aggregate(regexp_extract_all(m, r'\d+[ -]?', 0),
+        struct(cast(array() as array<string>) as done, cast(array() as array<string>) as held),
+        (t, g) -> {_let('h', 'array_append(t.held, g)', _let('b', first, cut))},
+        t -> array_append(t.done, array_join(t.held, '')))"""
+    usual = rf"m rlike r'(?<!\d){USUAL_CARD}(?!\d)'"
+    return f"array_join(transform(if({usual}, {pieces}, array(m)), x -> {card}), '')"
 
 
 def _ip_address(key: str) -> str:
@@ -136,7 +172,7 @@ def _pseudonym(key: str) -> str:
         when m rlike r'^\d{{1,3}}(\.\d{{1,3}}){{3}}$' then {_ip_address(key)}
         when m rlike r'^[0-9A-Fa-f]{{32,}}$' then {_signs_only('m', key, 'hex', 6)}
         when m rlike r'^\d{{3}}-\d\d-\d{{4}}$' then {_signs_only('m', key, 'social security')}
-        when m rlike r'^\d(?:[ -]?\d){{12,18}}$' then {_card(key)}
+        when m rlike r'^\d[\d -]{{12,}}$' then {_cards(key)}
         else {phone} end"""
 
 

@@ -99,6 +99,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[4:] == ["plain", "", None]
 
 
+def test_adjacent_values_are_replaced_one_by_one(spark):
+    # Personal values made up for the test.
+    card, spaced, amex = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    phone, abroad, ip = "+1 (826) 555-4081", "+44 20 7946 0958", "190.137.223.204"
+    values = [card, spaced, amex, phone, abroad, "+4512345678", "+49 30 123 456 7890", "+49 30 123 456 5678", ip, "826-555-4081", "123-45-6789", "2023-02-28", "28.02.2023", "9b@mail.example.com"]
+    plain = ["12/27", "123", "1234", "27"]
+    pairs = [(a, b) for a in values for b in values] + [(c, x) for c in (card, spaced, amex, phone) for x in plain] + [(x, c) for x in plain for c in (card, spaced, amex, phone)]
+    alone = spark.createDataFrame([(v,) for v in values + plain], "v string").withColumn("text", F.col("v"))
+    alone = {r["v"]: r["text"] for r in pseudonyms.pseudonymised(alone, "secret").collect()}
+    assert all((alone[v] == v) == (v in plain) for v in alone)
+    docs = spark.createDataFrame([(a, b, f"{a} {b}") for a, b in pairs], "a string, b string, text string")
+    got = {(r["a"], r["b"]): r["text"] for r in pseudonyms.pseudonymised(docs, "secret").collect()}
+    assert got == {(a, b): f"{alone[a]} {alone[b]}" for a, b in pairs}
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(2000).select(F.date_format(F.date_add(F.lit("1999-01-01"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymised(days, "k").distinct().count() == 2000
