@@ -11,7 +11,8 @@ suffixes with equal beginnings side by side, and equal neighbours are compared
 byte by byte, so a hash collision removes nothing.
 
 Defined results: null and empty texts have no bytes and lose none.  Texts
-shorter than ``length`` are kept whole.  Repeated rows remove each other.
+shorter than ``length`` are kept whole.  Repeated rows remove each other,
+whether or not they share a doc_id.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factsift.llm.repeats import Elements, covered, repeated_windows, with_stretches
+from factsift.llm.row_keys import keyed
 from factsift.llm.text_arrays import mixed, prefix_sums, runs, slices, stretch_hashes, text_bytes
 
 LENGTH = 400
@@ -67,7 +70,8 @@ def removed_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         marks[order] = same | np.append(same[1:], False)
         return marks
 
-    stretches = repeated_windows(docs, read, cut, compare, length, min(GRAM, length), keep_first=False)
+    rows, _ = keyed(docs.select("doc_id", "text"), "key")
+    stretches = repeated_windows(rows.select(F.col("key").alias("doc_id"), "text"), read, cut, compare, length, min(GRAM, length), keep_first=False)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
@@ -82,6 +86,6 @@ def removed_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(spans, kind), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return with_stretches(docs, stretches).mapInArrow(
+    return with_stretches(rows, stretches).mapInArrow(
         batches, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     )

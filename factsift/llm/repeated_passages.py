@@ -13,7 +13,8 @@ repeat nothing.  Inner nodes as deep as a window are the repeated passages.
 
 Defined results: null, empty and blank texts have no words and lose none.
 Documents shorter than a window are kept whole.  Of repeated rows the one with the
-smallest doc_id stays.  Words are told apart by 64-bit hashes.
+smallest doc_id stays; further rows of a doc_id, and rows without one, come after
+all other documents.  Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factsift.llm.repeats import Elements, covered, repeated_windows, with_stretches
+from factsift.llm.row_keys import keyed
 from factsift.llm.text_arrays import BASE, powers, runs, slices, text_bytes, words
 
 LENGTH = 20
@@ -76,7 +79,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             marks[suffix] = suffix != first[node]
         return marks
 
-    stretches = repeated_windows(docs, read, cut, compare, length, min(GRAM, length), keep_first=True)
+    rows, _ = keyed(docs.select("doc_id", "text"), "key")
+    stretches = repeated_windows(rows.select(F.col("key").alias("doc_id"), "text"), read, cut, compare, length, min(GRAM, length), keep_first=True)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
@@ -91,4 +95,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(w.counts), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return with_stretches(docs, stretches).mapInArrow(batches, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    return with_stretches(rows, stretches).mapInArrow(batches, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

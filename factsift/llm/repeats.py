@@ -111,6 +111,8 @@ def repeated_windows(
 ) -> DataFrame:
     """``(doc_id, start, windows)``: stretches of successive windows that are repeated.
 
+    The doc_ids of ``docs`` are neither null nor repeated.
+
     With ``keep_first`` the first occurrence, by doc_id and then by start, does
     not count as repeated; without it, every occurrence does.  ``cut`` takes
     the contents of runs out of texts.  ``compare`` takes a cell's
@@ -187,7 +189,7 @@ def covered(lists: pa.Array, first: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``(doc_id, text, stretches)`` of every document."""
-    lists = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
-    return docs.select("doc_id", "text").join(lists, "doc_id", "left")
+def with_stretches(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``(doc_id, text, stretches)`` of every row; the ``doc_id`` of ``stretches`` is the row's ``key``."""
+    lists = stretches.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
+    return rows.join(lists, "key", "left").select("doc_id", "text", "stretches")

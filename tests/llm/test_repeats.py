@@ -54,6 +54,20 @@ def test_repeats_match_brute_force(spark, monkeypatch, block):
     assert got == kept_words(ROWS, 6)
 
 
+def test_rows_that_share_a_doc_id_or_have_none(spark):
+    # The phrase has several continuations, so its runs are compared and not settled as wholes.
+    rows = [*ROWS, (1, ROWS[0][1]), (2, ROWS[1][1]), (2, f"another text of this id has {PASSAGE} too"), (None, f"no id {PASSAGE} here"), (None, ROWS[3][1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    # The same texts, with the further rows of an id and those without one behind all others.
+    apart = [(d if n < len(ROWS) else 100 + n, t) for n, (d, t) in enumerate(rows)]
+    texts = {n: d for (n, _), (d, _) in zip(apart, rows, strict=True)}
+    got = [(r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in repeated_bytes.removed_bytes(docs, 40).collect()]
+    assert sorted(got, key=str) == sorted([(texts[n], *k) for n, k in kept_bytes(apart, 40).items()], key=str)
+    kept = [(r["doc_id"], r["kept"]) for r in repeated_passages.without_repeats(docs, 6).collect()]
+    assert len(kept) == len(rows) and sum(text.count(PASSAGE) for _, text in kept) == 1
+    assert sum("nothing in common here" in text for _, text in kept) == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert repeated_bytes.removed_bytes(docs).count() == 0
