@@ -19,7 +19,8 @@ blocks, and each pair of blocks is a cell.  No link is lost by that, and no task
 or driver ever holds a whole large family.
 
 Defined results: null, empty and blank texts have no shingles and are linked with
-nothing, not even each other.  Repeated texts are one class.  Extra columns are ignored by :func:`classes` and kept by
+nothing, not even each other.  Repeated texts are one class.  Further rows of a
+doc_id, and rows without one, come after all other documents.  Extra columns are ignored by :func:`classes` and kept by
 :func:`without_copies`.
 """
 
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factsift.llm.components import connected
+from factsift.llm.row_keys import keyed
 from factsift.llm.text_arrays import mixed, runs, slices, text_bytes, words
 from factsift.session import checkpoint_dir
 
@@ -195,13 +197,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, words_each: int, percent: i
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` of every document.
-
-    ``component_id`` is the smallest doc_id of the document's class.  Documents
-    are linked from a similarity of ``percent`` hundredths on.  doc_id is an
-    integer without nulls or repeats.
-    """
+def _classes(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """:func:`classes` of documents whose doc_ids are neither null nor repeated."""
     checkpoint_dir(docs.sparkSession)
     sketched = _sketched(docs, words_each).checkpoint()
     sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
@@ -218,7 +215,30 @@ def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFram
     )
 
 
+def classes(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` of every row.
+
+    ``component_id`` is the doc_id of the first row of the row's class, and ``kept``
+    marks that row.  Documents are linked from a similarity of ``percent``
+    hundredths on.
+    """
+    rows, others = keyed(docs.select("doc_id", "text"), "key")
+    found = _classes(rows.select(F.col("key").alias("doc_id"), "text"), words_each, percent)
+    found = found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    if others is None:
+        return found
+    for name in ("doc_id", "component_id"):
+        own = others.select(F.col("key").alias(name), F.col("doc_id").alias("own"), F.lit(True).alias("other"))
+        found = found.join(own, name, "left").withColumn(name, F.when(F.col("other"), F.col("own")).otherwise(F.col(name))).drop("own", "other")
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def without_copies(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns unchanged, that are the first of their class."""
-    kept = classes(docs, words_each, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    key = "key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    rows, _ = keyed(docs, key)
+    found = _classes(rows.select(F.col(key).alias("doc_id"), "text"), words_each, percent)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return rows.join(first, key, "left_semi").drop(key)

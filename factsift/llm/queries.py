@@ -90,8 +90,7 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate class at 85 % of equal three-word shingles."""
-    found = near_duplicates.classes(read_table(spark, folder, "documents"), words_each=3, percent=85)
-    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return near_duplicates.classes(read_table(spark, folder, "documents"), words_each=3, percent=85)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,14 @@ def test_first_of_each_class_stays(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {d for d, (_, c) in brute_force(ROWS, 5, 80).items() if d == c}
     assert near_duplicates.without_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays_whatever_its_doc_id(spark):
+    rows = [(1, text(1), "x"), (1, text(1), "x"), (2, text(2), "x"), (2, text(3), "x"), (None, text(2), "x"), (None, text(4), "x"), (None, text(4), "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    kept = near_duplicates.without_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["text"]) for r in kept.collect()) == sorted(map(str, [text(1), text(2), text(3), text(4), None]))
+    found = near_duplicates.classes(docs).collect()
+    assert len(found) == len(rows) and sum(r["kept"] for r in found) == 5
+    assert sorted((r["doc_id"], r["component_id"]) for r in found if r["doc_id"]) == [(1, 1), (1, 1), (2, 2), (2, 2)]
