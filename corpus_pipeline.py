@@ -8,6 +8,8 @@ documents in the same columns.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factsift.llm import decontamination, near_duplicates, packing, pseudonyms, toxicity
@@ -17,8 +19,19 @@ from factsift.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that reach their language's toxicity threshold."""
-    return toxicity.without_toxic(docs, toxicity_model(spark, folder))
+    """Drops the documents that reach their language's toxicity threshold.
+
+    Without labelled texts of both kinds nothing tells toxic texts apart: all
+    documents are kept, with a warning.
+    """
+    if docs.isEmpty():
+        return docs
+    try:
+        model = toxicity_model(spark, folder)
+    except toxicity.MissingLabels as missing:
+        warnings.warn(f"no document was checked for toxicity: {missing}", stacklevel=2)
+        return docs
+    return toxicity.without_toxic(docs, model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ with few such rows use the common threshold.
 Defined results: a null or empty text gets the score of no words at all, which
 is the network's answer to padding.  Repeated rows get equal scores.  Rows with
 a null language use the common threshold.  A training sample without both
-labels raises ``ValueError``.
+labels raises :class:`MissingLabels`.
 """
 
 from __future__ import annotations
@@ -132,11 +132,15 @@ def best_threshold(score: np.ndarray, labels: np.ndarray) -> float:
     return float((ranked[k] + ranked[k + 1]) / 2)
 
 
+class MissingLabels(ValueError):
+    """The training sample does not hold texts of both labels."""
+
+
 def fit(texts: list[str | None], labels: list[int], languages: list[str | None], epochs: int = 6, seed: int = 7) -> ToxicityModel:
     """Trains the network on four fifths of the rows and calibrates it on the rest."""
     y = np.asarray(labels, np.int64)
     if len(np.unique(y)) < 2:
-        raise ValueError("toxicity training needs texts of both labels")
+        raise MissingLabels("toxicity training needs texts of both labels")
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
     held, learn = order[: len(y) // 5], order[len(y) // 5 :]
