@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factsift.session import checkpoint_dir
 
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``: the smallest node that can be reached.
 
@@ -20,13 +21,13 @@ def connected(links: DataFrame) -> DataFrame:
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))
     both = links.select("a", "b").distinct().select(F.explode(ends).alias("way")).select("way.a", "way.b").checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
-    total, before = F.sum(F.col("component").cast("decimal(38,0)")).alias("total"), None
+    total, before = F.sum(F.col("component").cast("decimal(38,0)")), None
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         near = near.join(further, "component").select("node", F.least("component", "further").alias("component"))
-        seen = Observation()
-        labels = near.observe(seen, total).checkpoint()
-        if seen.get["total"] == before:
+        labels = near.checkpoint()
+        after = labels.agg(total).first()[0]
+        if after == before:
             return labels
-        before = seen.get["total"]
+        before = after

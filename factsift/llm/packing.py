@@ -117,6 +117,24 @@ def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
     return float(value[-1]), counts
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse, by row elimination.
+
+    numpy's own inverse runs on library threads, which can wait forever in a
+    process that has forked, as starting Spark does.
+    """
+    size = len(matrix)
+    rows = np.concatenate([matrix, np.eye(size)], axis=1)
+    for k in range(size):
+        pivot = k + int(np.abs(rows[k:, k]).argmax())
+        rows[[k, pivot]] = rows[[pivot, k]]
+        rows[k] /= rows[k, k]
+        factors = rows[:, k].copy()
+        factors[k] = 0
+        rows -= factors[:, None] * rows[k]
+    return rows[:, size:]
+
+
 def solve_patterns(demand: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
     """(patterns, uses) that cover ``demand`` of the sizes 1, 2, ... ``len(demand)`` with few sequences, by column generation.
 
@@ -144,7 +162,7 @@ def solve_patterns(demand: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np
             inverse -= np.outer(direction, row)
             inverse[out] = row
         else:
-            inverse = np.linalg.inv(basis)
+            inverse = inverted(basis)
         uses = np.maximum(inverse @ wanted, 0)
     return basis.astype(np.int64), uses
 
@@ -222,19 +240,16 @@ def place_tails(plan: PackingPlan, size: np.ndarray, number: np.ndarray) -> tupl
     return plan.sequence[row] + rank * spread, plan.offset[row] + rank * size * (1 - spread)
 
 
-def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
-    """Pieces of all documents in their sequences.
+def numbered_tails(tokens: DataFrame, length: int) -> tuple[dict[int, int], DataFrame]:
+    """The number of tails of each size, and ``(doc_id, ids, number, whole)`` of the :func:`tokenised` documents.
 
-    Returns ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``:
-    tokens ``start`` to ``start + length`` of the document stand at ``offset`` of
-    the sequence; ``ids`` are little-endian unsigned 32-bit ids.
+    ``number`` counts the earlier tails of equal size over all tasks, and
+    ``whole`` the whole sequences that earlier documents fill.
     """
-    spark = docs.sparkSession
-    tokens = tokenised(docs, vocabulary, length, end_id)
     tail = (F.col("doc_tokens") % length).alias("tail")
     filled = F.col("whole") + F.floor(F.col("doc_tokens") / length)
     counts = tokens.groupBy("task", tail).agg(F.count(F.lit(1)).alias("n"), F.max(filled).alias("filled")).checkpoint()
-    plan = make_plan({r["tail"]: r["n"] for r in counts.groupBy("tail").agg(F.sum("n").alias("n")).collect()}, length)
+    histogram = {r["tail"]: r["n"] for r in counts.groupBy("tail").agg(F.sum("n").alias("n")).collect()}
 
     # One row per task: how many tails of each length, and how many whole sequences, earlier tasks hold.
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -245,12 +260,25 @@ def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int =
     firsts = earlier.join(wholes, "task").checkpoint()
     if firsts.count() * length * 16 <= BROADCAST_BYTES:
         firsts = F.broadcast(firsts)
-    numbered = tokens.join(firsts, "task").select(
+    return histogram, tokens.join(firsts, "task").select(
         "doc_id",
         "ids",
         (F.col("number") + F.element_at("tails_before", tail)).alias("number"),
-        (F.col("whole") + F.col("whole_before") + plan.sequences).alias("whole"),
+        (F.col("whole") + F.col("whole_before")).alias("whole"),
     )
+
+
+def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+    """Pieces of all documents in their sequences.
+
+    Returns ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``:
+    tokens ``start`` to ``start + length`` of the document stand at ``offset`` of
+    the sequence; ``ids`` are little-endian unsigned 32-bit ids.
+    """
+    spark = docs.sparkSession
+    histogram, numbered = numbered_tails(tokenised(docs, vocabulary, length, end_id), length)
+    plan = make_plan(histogram, length)
+    numbered = numbered.withColumn("whole", F.col("whole") + plan.sequences)
     shared = spark.sparkContext.broadcast(plan)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

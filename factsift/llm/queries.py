@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from factsift.llm import (
     decontamination,
+    filter_audit,
     near_duplicates,
     packing,
     pseudonyms,
     quality,
     repeated_bytes,
     repeated_passages,
+    squares_packing,
+    token_alignment,
     toxicity,
     vector_search,
 )
@@ -97,3 +100,25 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their personal values replaced, and how many each held."""
     docs = read_table(spark, folder, "documents").withColumn("personal_values", pseudonyms.value_count("text"))
     return pseudonyms.pseudonymised(docs, SAMPLE_KEY)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of its groups."""
+    found = token_alignment.align(read_table(spark, folder, "documents"), token_alignment.read_vocabularies())
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    failures = filter_audit.text_failures(read_table(spark, folder, "documents"))
+    rows = filter_audit.labelled(failures, read_table(spark, folder, "labels"))
+    return filter_audit.interactions(rows, "source", "ABCDE", ["good", "toxic"])
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands in sequences of 2048 tokens, cut only if it is longer."""
+    pieces = squares_packing.pack_whole(read_table(spark, folder, "documents"), packing.read_vocabulary())
+    return pieces.select(
+        "doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
