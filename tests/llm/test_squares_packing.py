@@ -35,7 +35,7 @@ def test_bundles_place_every_document_once():
     rng = np.random.default_rng(3)
     # With many small documents, sequences can be filled almost completely.
     histogram = {int(s): int(n) for s, n in zip(rng.permutation(60)[:40] + 1, rng.integers(1, 3000, 40), strict=True)}
-    for bundles in (100, 1 << 16):
+    for bundles in (1000, 1 << 16):
         plan = squares_packing.squares_plan(histogram, 100, bundles)
         filled = np.zeros((plan.sequences, 100), np.int64)
         for size, count in histogram.items():
@@ -44,7 +44,7 @@ def test_bundles_place_every_document_once():
                 np.add.at(filled, (sequence, offset + k), 1)
         # No token lies on another, and none behind a gap.
         assert filled.max() == 1 and (np.diff(filled, axis=1) <= 0).all() and filled[:, 0].all()
-        assert plan.sequences <= 1.04 * sum(s * n for s, n in histogram.items()) / 100 + 2
+        assert plan.sequences <= 1.02 * sum(s * n for s, n in histogram.items()) / 100 + 2
 
 
 def test_each_document_goes_where_squares_are_smallest():
