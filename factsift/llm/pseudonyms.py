@@ -19,7 +19,8 @@ The rewrite is a projection: no shuffle, no Python on the executors.  Texts
 without a digit or an at sign are passed on untouched.
 
 Defined results: null and empty texts stay as they are.  Digits that fail their
-check, such as 999.1.1.1 or 2023-02-30, are left alone.  Values that follow each
+check, such as 999.1.1.1 or 2023-02-30, are left alone, and so is what precedes an at
+sign if it is longer than 256 signs.  Values that follow each
 other are replaced one by one, each as if it stood alone.  Other columns, whatever
 their names, are unchanged.
 """
@@ -36,7 +37,8 @@ FIRST_DAY = "1900-01-01"
 #: Days covered are the product of these two, the sides of the network for dates.
 DAY_SIDES = (366, 200)
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}(?![\w-])"
+#: A host name has at most 127 labels.  Java's matcher takes one stack frame for each, so the bound also keeps it from overflowing.
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,256}+@(?:[A-Za-z0-9-]{1,256}+\.){1,126}[A-Za-z]{2,}(?![\w-])"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
 LOCAL_PHONE = r"(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)"
 IP_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
@@ -76,12 +78,13 @@ def _digest(key: str, kind: str, round_no: str, half: str) -> str:
 
 def _shifted(text: str, digest: str, letters: int) -> str:
     """Each digit and letter of ``text`` moved within its own class by an amount from ``digest``."""
-    amount = f"cast(conv(substr({digest}, 1 + pmod(i * 3, 126), 3), 16, 10) as int)"
-    return f"""array_join(transform(split({text}, ''), (c, i) -> case
+    amount = "cast(conv(substr(w, 1 + pmod(i * 3, 126), 3), 16, 10) as int)"
+    signs = f"""array_join(transform(split({text}, ''), (c, i) -> case
         when c between '0' and '9' then chr(48 + pmod(ascii(c) - 48 + {amount}, 10))
         when c between 'a' and 'z' then chr(97 + pmod(ascii(c) - 97 + {amount}, {letters}))
         when c between 'A' and 'Z' then chr(65 + pmod(ascii(c) - 65 + {amount}, {letters}))
         else c end), '')"""
+    return _let("w", digest, signs)
 
 
 def _permuted_signs(value: str, key: str, kind: str, letters: int = 26) -> str:
@@ -126,16 +129,19 @@ def _cards(key: str) -> str:
     whole = _let("p", payload, f"concat(p, {check})")
     changed = _let("q", whole, _in_format("x", "q"))
     card = _let("d", "regexp_replace(x, '[^0-9]', '')", f"if(length(d) between 13 and 19 and luhn_check(d), {changed}, x)")
-    tail = "array_join(slice(h, f, 5), '')"
+    tail = "array_join(slice(g, f, e - f + 1), '')"
     ends = f"{tail} rlike r'^{USUAL_CARD}[ -]?$' and luhn_check(regexp_replace({tail}, '[^0-9]', ''))"
-    first = f"get(filter(sequence(greatest(1, size(h) - 4), size(h)), f -> {ends}), 0)"
-    cut = f"""if(b is null, struct(t.done as done, h as held), struct(
-        concat(t.done, array(array_join(slice(h, 1, b - 1), ''), array_join(slice(h, b, 5), ''))) as done,
-        cast(array() as array<string>) as held))"""
-    pieces = rf"""aggregate(regexp_extract_all(m, r'\d+[ -]?', 0),
-        struct(cast(array() as array<string>) as done, cast(array() as array<string>) as held),
-        (t, g) -> {_let('h', 'array_append(t.held, g)', _let('b', first, cut))},
-        t -> array_append(t.done, array_join(t.held, '')))"""
+    first = f"get(filter(sequence(greatest(t.last + 1, e - 4), e), f -> {ends}), 0)"
+    found = "if(b is null, t, struct(e as last, array_append(t.cards, struct(b as f, e as e)) as cards))"
+    # Cards as (first group, last group); what lies between them is passed on whole.
+    cards = f"""aggregate(sequence(1, size(g)),
+        struct(0 as last, cast(array() as array<struct<f: int, e: int>>) as cards),
+        (t, e) -> {_let('b', first, found)},
+        t -> array_append(t.cards, struct(size(g) + 1 as f, size(g) + 1 as e)))"""
+    after = "if(i = 0, 0, c[i - 1].e)"
+    pairs = f"""flatten(transform(c, (x, i) -> array(
+        array_join(slice(g, {after} + 1, x.f - {after} - 1), ''), array_join(slice(g, x.f, x.e - x.f + 1), ''))))"""
+    pieces = _let("g", r"regexp_extract_all(m, r'\d+[ -]?', 0)", _let("c", cards, pairs))
     usual = rf"m rlike r'(?<!\d){USUAL_CARD}(?!\d)'"
     return f"array_join(transform(if({usual}, {pieces}, array(m)), x -> {card}), '')"
 
@@ -170,7 +176,7 @@ def _pseudonym(key: str) -> str:
         when m rlike r'^\d\d\.\d\d\.\d{{4}}$' then {_date(key, 'dd.MM.yyyy')}
         when m rlike r'^\d\d/\d\d/\d{{4}}$' then {_date(key, 'MM/dd/yyyy')}
         when m rlike r'^\d{{1,3}}(\.\d{{1,3}}){{3}}$' then {_ip_address(key)}
-        when m rlike r'^[0-9A-Fa-f]{{32,}}$' then {_signs_only('m', key, 'hex', 6)}
+        when m rlike r'^[0-9A-Fa-f]{{32,}}$' then {_permuted_signs('m', key, 'hex', 6)}
         when m rlike r'^\d{{3}}-\d\d-\d{{4}}$' then {_signs_only('m', key, 'social security')}
         when m rlike r'^\d[\d -]{{12,}}$' then {_cards(key)}
         else {phone} end"""

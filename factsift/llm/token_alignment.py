@@ -62,33 +62,53 @@ def read_vocabularies(folder: str | None = None) -> Vocabularies:
 
 @lru_cache(maxsize=1)
 def _piece_tokenizer(model: bytes):
-    """The piece tokenizer and the bytes of each of its ids."""
+    """The piece tokenizer and its entries."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
     names = [pieces.id_to_piece(n) for n in range(pieces.get_piece_size())]
-    return pieces, [bytes([int(x[3:5], 16)]) if pieces.is_byte(n) else x.replace("▁", " ").encode() for n, x in enumerate(names)]
+    return pieces, Entries([bytes([int(x[3:5], 16)]) if pieces.is_byte(n) else x.replace("▁", " ").encode() for n, x in enumerate(names)])
 
 
 @lru_cache(maxsize=1)
-def _rank_bytes(ranks: bytes) -> list[bytes]:
-    """The bytes of each id of a rank file."""
+def _rank_entries(ranks: bytes) -> Entries:
+    """The entries of a rank file."""
     found = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines())}
-    return [found[n] for n in range(len(found))]
+    return Entries([found[n] for n in range(len(found))])
 
 
-def encoded(text: str | None, vocabularies: Vocabularies) -> tuple[list[int], list[int]]:
-    """Ids of a text by A and B, both with a space before it; none if either does not give its bytes back."""
-    if not text:
-        return [], []
-    pieces, piece_bytes = _piece_tokenizer(vocabularies.pieces)
-    a = tokenizer(vocabularies.ranks).encode_ordinary(" " + text)
-    b = pieces.encode(text, num_threads=1)
-    whole = b" " + text.encode()
-    for ids, entries in ((a, _rank_bytes(vocabularies.ranks)), (b, piece_bytes)):
-        if b"".join([entries[n] for n in ids]) != whole:
-            return [], []
-    return a, b
+@dataclass
+class Entries:
+    """The bytes of each id of a tokenizer."""
+
+    names: list[bytes]
+
+    def __post_init__(self) -> None:
+        self.sizes = np.array([len(x) for x in self.names], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(self.names), np.uint8)
+
+    def give_back(self, ids: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
+        """Whether the ids of each text join to its bytes."""
+        sizes = [self.sizes[x] for x in ids]
+        same = np.array([int(n.sum()) == len(t) for n, t in zip(sizes, texts, strict=True)], bool)
+        own = np.flatnonzero(same)
+        if len(own):
+            flat, size = np.concatenate([ids[n] for n in own]), np.concatenate([sizes[n] for n in own])
+            at = np.arange(size.sum()) + np.repeat(self.starts[flat] - (np.cumsum(size) - size), size)
+            wrong = np.flatnonzero(self.data[at] != np.frombuffer(b"".join([texts[n] for n in own]), np.uint8))
+            same[own[np.searchsorted(np.cumsum([len(texts[n]) for n in own]), wrong, "right")]] = False
+        return same
+
+
+def encoded(texts: list[str | None], vocabularies: Vocabularies) -> list[list[bytes]]:
+    """Ids by A and ids by B of each text, with a space before it; none if either does not give its bytes back."""
+    byte_level, (pieces, piece_entries) = tokenizer(vocabularies.ranks), _piece_tokenizer(vocabularies.pieces)
+    a = [byte_level.encode_to_numpy(" " + t if t else "", disallowed_special=()) for t in texts]
+    b = [np.array(x, np.uint32) for x in pieces.encode([t or "" for t in texts], num_threads=1)]
+    whole = [b" " + t.encode() if t else b"" for t in texts]
+    same = _rank_entries(vocabularies.ranks).give_back(a, whole) & piece_entries.give_back(b, whole)
+    return [[x.astype("<u4").tobytes() if s else b"" for x, s in zip(ids, same, strict=True)] for ids in (a, b)]
 
 
 def merged_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, ...]:
@@ -107,21 +127,19 @@ def merged_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nd
         open_ = low < high
         earlier = open_ & (a[np.minimum(middle, len(a) - 1)] <= b[np.clip(diagonal - 1 - middle, 0, len(b) - 1)])
         low, high = np.where(earlier, middle + 1, low), np.where(open_ & ~earlier, middle, high)
-    ahead, behind = np.append(a, _FAR), np.insert(a, 0, -1)
-    i, j = low, diagonal - low
-    shape = (piece, len(diagonal))
-    link_a, link_b, common = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.ones(shape, np.int8)
+    # No end of ``a`` is taken once all are; the last piece may then run past the end of ``b``.
+    ahead, behind, b = np.append(a, _FAR), np.insert(a, 0, -1), np.append(b, np.full(piece, _FAR - 1))
+    i = low
+    link_a, common = np.zeros((piece, len(diagonal)), np.int64), np.zeros((piece, len(diagonal)), bool)
     for step in range(piece):
-        live = diagonal + step < total
-        end = b[np.minimum(j, len(b) - 1)]
-        link_a[step], link_b[step] = i, j
+        end = b[diagonal + step - i]
+        link_a[step] = i
         # After the first of two equal ends, the second one only closes the group.
-        common[step] = np.where(live, behind[i] == end, 2)
-        take = ahead[i] <= end
-        i, j = i + (take & live), j + (~take & live)
-    link_a, link_b, common = link_a.T.ravel(), link_b.T.ravel(), common.T.ravel()
-    overlap, closing = common == 0, common == 1
-    return link_a[overlap], link_b[overlap], link_a[closing] - 1, link_b[closing]
+        common[step] = behind[i] == end
+        i = i + (ahead[i] <= end)
+    link_a, common = link_a.T.ravel()[:total], common.T.ravel()[:total]
+    link_b = np.arange(total) - link_a
+    return link_a[~common], link_b[~common], link_a[common] - 1, link_b[common]
 
 
 def _digits(count: int) -> np.ndarray:
@@ -185,8 +203,7 @@ def _tokenised(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
-            both = [encoded(text, shared.value) for text in batch.column("text").to_pylist()]
-            columns = [pa.array([np.array(x[n], "<u4").tobytes() for x in both], pa.binary()) for n in (0, 1)]
+            columns = [pa.array(ids, pa.binary()) for ids in encoded(batch.column("text").to_pylist(), shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "ids_a", "ids_b"])
 
     path = scratch_path(docs.sparkSession, "token-pairs")
@@ -197,14 +214,11 @@ def _tokenised(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
 def _distinct_links(found: Alignment, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, pair, times) of the id pairs that each text links; a pair is ``a * width + b``."""
-    pair = found.a[found.link_a] * width + found.b[found.link_b]
-    text = np.repeat(np.arange(len(found.links) - 1), np.diff(found.links))
-    order = np.lexsort((pair, text))
-    pair, text = pair[order], text[order]
-    new = np.ones(len(pair), bool)
-    new[1:] = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
-    at = np.flatnonzero(new)
-    return text[at], pair[at], np.diff(np.append(at, len(pair)))
+    texts = len(found.links) - 1
+    # Few texts meet in a slice, so text and pair fit one number.
+    key = (found.a[found.link_a] * width + found.b[found.link_b]) * texts + np.repeat(np.arange(texts), np.diff(found.links))
+    key, times = np.unique(key, return_counts=True)
+    return key % texts, key // texts, times
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -243,7 +257,7 @@ def align(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     ``count_sum`` adds up how many documents link each link's ids.  ``groups`` lists
     the ids, as in ``a1,a2|b1;a3|b2,b3``.
     """
-    sizes = tuple(np.array([len(x) for x in entries], np.int64) for entries in (_rank_bytes(vocabularies.ranks), _piece_tokenizer(vocabularies.pieces)[1]))
+    sizes = (_rank_entries(vocabularies.ranks).sizes, _piece_tokenizer(vocabularies.pieces)[1].sizes)
     width = len(sizes[1])
     tokens = _tokenised(docs, vocabularies)
     counts = _pair_counts(tokens, sizes)

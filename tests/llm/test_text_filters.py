@@ -114,6 +114,17 @@ def test_adjacent_values_are_replaced_one_by_one(spark):
     assert got == {(a, b): f"{alone[a]} {alone[b]}" for a, b in pairs}
 
 
+def test_long_odd_texts_pass(spark):
+    # Texts made up for the test.
+    many = 100_000
+    card, phone = "4111 1111 1111 1111", "+1 (826) 555-4081"
+    texts = ["x@" + "a." * many + "com", "1234 " * many + card, "1." * many + phone, "." * many, "7" * many, "+49 30 " * 300 + card, "a." * many + "@b.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymised(docs, "secret").orderBy("n").collect()]
+    assert [len(t) for t in got] == [len(t) for t in texts]
+    assert got[3] == texts[3] and got[4] != texts[4] and not any(t.endswith((card, phone)) for t in got)
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(2000).select(F.date_format(F.date_add(F.lit("1999-01-01"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymised(days, "k").distinct().count() == 2000
