@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +125,11 @@ def fit_forest(
         bootstrap=True,
         seed=seed,
     )
-    model = rf.fit(data)
-    return ForestFit(model, indexer, len(indexer.labels))
+    # A fitted two-class model holds a summary that ties it to the session, and with it
+    # whatever the session observes.  The stored model has none and can always be sent to tasks.
+    path = scratch_path(train.sparkSession, "forest")
+    rf.fit(data).write().save(path)
+    return ForestFit(RandomForestClassificationModel.load(path), indexer, len(indexer.labels))
 
 
 def forest_node_rows(spark: SparkSession, model) -> DataFrame:
