@@ -64,9 +64,9 @@ gains AS (SELECT n.model_id, n.tree_id, n.feature_index, sum(i.value - coalesce(
     LEFT JOIN impurity r ON r.model_id = n.model_id AND r.tree_id = n.tree_id AND r.node_id = n.right_node
     WHERE n.feature_index IS NOT NULL GROUP BY ALL),
 shares AS (SELECT model_id, feature_index, gain / sum(gain) OVER (PARTITION BY model_id, tree_id) AS share FROM gains),
-places AS (SELECT DISTINCT model_id, CAST(f AS INTEGER) AS feature_index FROM forest_nodes, range(10) t(f))
-SELECT model_id, feature_index, coalesce(sum(share) / sum(sum(share)) OVER (PARTITION BY model_id), 0) AS importance
-FROM places LEFT JOIN shares USING (model_id, feature_index) GROUP BY ALL"""
+places AS (SELECT DISTINCT model_id, CAST(f AS INTEGER) AS feature_index FROM forest_nodes, range(10) t(f)),
+summed AS (SELECT model_id, feature_index, coalesce(sum(share), 0) AS share FROM places LEFT JOIN shares USING (model_id, feature_index) GROUP BY ALL)
+SELECT model_id, feature_index, coalesce(share / nullif(sum(share) OVER (PARTITION BY model_id), 0), 0) AS importance FROM summed"""
 
 
 def speaker_history_as_of(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def subject_patterns(spark: SparkSession, folder: str) -> DataFrame:
 #: Builds all combinations of topics of every statement, frequent or not.
 SUBJECT_PATTERNS_SQL = f"""WITH RECURSIVE {UNIQUE_STATEMENTS_CTE},
 held AS (SELECT line_id, {TWO_CLASS_SQL} AS label,
-    list_sort(list_distinct(list_filter(string_split(coalesce(subject, ''), ','), x -> x <> ''))) AS topics FROM rows),
+    list_sort(list_distinct(list_filter(string_split(coalesce(subject, ''), ','), lambda x: x <> ''))) AS topics FROM rows),
 sets AS (
     SELECT line_id, label, topics, [t.topic] AS members FROM held, unnest(topics) t(topic)
     UNION ALL
