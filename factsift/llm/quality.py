@@ -8,12 +8,12 @@ pairs is taken in linear time from the identity
 
     sum over i < j of <v_i, v_j> x_i x_j  =  1/2 ((sum v_i x_i)^2 - sum (v_i x_i)^2)
 
-Training runs in numpy on the Spark driver over a bounded sample of labelled
-texts; scoring runs in the tasks over Arrow batches, whole texts at a time.
+Training runs in numpy in one task over a bounded sample of labelled
+texts; scoring runs in all tasks over Arrow batches, whole texts at a time.
 
 Defined results: a null or empty text has no words and all-zero statistics, and
 gets the score of those.  A null stored length counts as the training average.  Repeated rows get
-equal scores.  A training sample without both labels raises ``ValueError``.
+equal scores.  A training sample without both labels raises :class:`MissingLabels`.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factsift.llm.text_arrays import slices, text_bytes, words
-from factsift.llm.training_sample import labelled_sample
+from factsift.llm.training_sample import MissingLabels, fitted, sampled_rows
 
 WORD_BUCKETS = 1 << 15
 RANK = 4
@@ -130,7 +130,7 @@ def fit(texts: list[str | None], lengths: list[float | None], labels: list[int],
     """Trains by Adagrad, one text at a time."""
     y = np.asarray(labels, np.int64)
     if len(np.unique(y)) < 2:
-        raise ValueError("quality training needs texts of both labels")
+        raise MissingLabels("quality training needs texts of both labels")
     rng = np.random.default_rng(seed)
     stored = np.asarray([np.nan if x is None else x for x in lengths], float)
     each = [features(pa.array([t], pa.string()), stored[i : i + 1]) for i, t in enumerate(texts)]
@@ -167,8 +167,14 @@ def fit(texts: list[str | None], lengths: list[float | None], labels: list[int],
 
 def fit_on(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Trains on at most ``training_rows`` rows of ``docs (doc_id, text, n_chars)`` that ``labels (doc_id, quality)`` marks."""
-    sample = labelled_sample(docs.select("doc_id", "text", "n_chars"), labels, "quality", training_rows)
-    return fit(sample["text"].tolist(), sample["n_chars"].tolist(), sample["quality"].tolist())
+    sample = sampled_rows(docs.select("doc_id", "text", "n_chars"), labels, "quality", training_rows)
+    return fitted(sample, "quality", lambda rows: fit(rows["text"].tolist(), rows["n_chars"].tolist(), rows["quality"].tolist()))
+
+
+def untrained() -> QualityModel:
+    """A model that knows nothing: every text scores 0.5."""
+    size = WORD_BUCKETS + STATISTICS
+    return QualityModel(0.0, np.zeros(size), np.zeros((size, RANK)), np.zeros(STATISTICS), np.ones(STATISTICS))
 
 
 def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:

@@ -17,8 +17,10 @@ from factsift.llm import (
     squares_packing,
     token_alignment,
     toxicity,
+    url_lists,
     vector_search,
 )
+from factsift.llm.training_sample import MissingLabels
 from factsift.sources.tables import read_table
 
 #: Secret for pseudonyms of the sample tables; a production job passes its own.
@@ -27,6 +29,11 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 
 
+def listed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web capture with the block lists that it was on when it was fetched."""
+    return url_lists.listed_captures(read_table(spark, folder, "captures"), read_table(spark, folder, "block_entries"))
+
+
 def remainder(divisor: int) -> F.Column:
     """A document's place in the split into learning and held-out rows."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
@@ -39,9 +46,16 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document: score, common decision, and the decision by its language's threshold."""
+    """Toxicity of every document: score, common decision, and the decision by its language's threshold.
+
+    Without labelled texts of both kinds every document scores 0.5.
+    """
     docs = read_table(spark, folder, "documents")
-    scored = toxicity.score_texts(docs, toxicity_model(spark, folder))
+    try:
+        model = toxicity_model(spark, folder)
+    except MissingLabels:
+        model = toxicity.untrained()
+    scored = toxicity.score_texts(docs, model)
     return scored.select(
         "doc_id",
         (remainder(3) == 1).alias("held_out"),
@@ -52,10 +66,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, by a machine trained on the learning four fifths of the labelled ones."""
+    """Quality of every document, by a machine trained on the learning four fifths of the labelled ones.
+
+    Without labelled texts of both kinds every document scores 0.5.
+    """
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(remainder(5) != 0)
-    return quality.score_texts(docs, quality.fit_on(docs, labels)).select(
+    try:
+        model = quality.fit_on(docs, labels)
+    except MissingLabels:
+        model = quality.untrained()
+    return quality.score_texts(docs, model).select(
         "doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 

@@ -4,8 +4,8 @@ Each word is embedded as the sum of two rows of a hashed table, one for the
 whole word and one for its first bytes, so that inflected and compound forms
 share what their stem taught.  Filters of several widths slide over the words
 of the whole text, the maximum of each filter feeds a logistic output, and
-Platt scaling turns that into a probability.  Training runs in numpy on the
-Spark driver over a bounded sample of labelled texts; scoring runs in the
+Platt scaling turns that into a probability.  Training runs in numpy in one
+task over a bounded sample of labelled texts; scoring runs in all
 tasks over Arrow batches, whole texts at a time.
 
 The score sees nothing but the text.  A decision threshold is calibrated for
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factsift.llm.text_arrays import mixed, slices, stretch_hashes, text_bytes, words
-from factsift.llm.training_sample import labelled_sample
+from factsift.llm.training_sample import MissingLabels, fitted, sampled_rows
 
 #: Rows of the embedding table; one more row stands for padding.
 BUCKETS = 1 << 15
@@ -132,10 +132,6 @@ def best_threshold(score: np.ndarray, labels: np.ndarray) -> float:
     return float((ranked[k] + ranked[k + 1]) / 2)
 
 
-class MissingLabels(ValueError):
-    """The training sample does not hold texts of both labels."""
-
-
 def fit(texts: list[str | None], labels: list[int], languages: list[str | None], epochs: int = 6, seed: int = 7) -> ToxicityModel:
     """Trains the network on four fifths of the rows and calibrates it on the rest."""
     y = np.asarray(labels, np.int64)
@@ -208,8 +204,15 @@ def _adagrad_rows(a: np.ndarray, rows: np.ndarray, gradient: np.ndarray, squares
 
 def fit_on(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Trains on at most ``training_rows`` rows of ``docs (doc_id, text, lang)`` that ``labels (doc_id, toxic)`` marks."""
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), labels, "toxic", training_rows)
-    return fit(sample["text"].tolist(), sample["toxic"].tolist(), sample["lang"].tolist())
+    sample = sampled_rows(docs.select("doc_id", "text", "lang"), labels, "toxic", training_rows)
+    return fitted(sample, "toxic", lambda rows: fit(rows["text"].tolist(), rows["toxic"].tolist(), rows["lang"].tolist()))
+
+
+def untrained() -> ToxicityModel:
+    """A model that knows nothing: every text scores 0.5 and none is toxic."""
+    table = np.zeros((BUCKETS + 1, DIMENSIONS), np.float32)
+    filters = [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS]
+    return ToxicityModel(table, filters, np.zeros(FILTERS * len(WIDTHS), np.float32), 0.0, threshold=np.inf)
 
 
 def _rejected(model: ToxicityModel, batch: pa.RecordBatch, score: np.ndarray) -> np.ndarray:

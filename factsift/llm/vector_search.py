@@ -15,7 +15,8 @@ task holds more than one block of them.
 
 Defined results: vectors that are null, empty, or hold a null or non-finite
 component take no part, as query or as candidate; nor do candidates of another
-length than the query.  A vector is never its own result.  Ties go to the smaller vec_id.
+length than the query.  Nor do rows without a vec_id, and of rows that share one, one counts.
+A vector is never its own result.  Ties go to the smaller vec_id.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def usable(vectors: DataFrame, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with integer components, of the vectors that take part."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)).where(finite).select("vec_id", parts.alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0)).where(finite).select("vec_id", parts.alias("vector"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -110,6 +111,9 @@ def _search_block(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int,
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, lists: int = LISTS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k best vectors for each row of ``(vec_id, embedding)`` that is a query."""
     rows = kept(usable(vectors, scale))
+    if not rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        # The smallest of the vectors, so that the choice is the same on every run.
+        rows = kept(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     queries = rows.where(is_query)
     sizes = queries.groupBy(F.size("vector").alias("length")).count().collect()
     found = rows.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")

@@ -41,3 +41,11 @@ def test_best_vectors_match_all_scores(spark):
         want += [(q, rank + 1, n, -s) for rank, (s, n) in enumerate(best)]
     assert got == want
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_rows_that_share_a_vec_id_or_have_none(spark):
+    rows = [(n, [float(n % 7), 1.0]) for n in range(20)]
+    plain = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    odd = spark.createDataFrame([*rows, *rows[:9], (None, [9.0, 9.0])], "vec_id bigint, embedding array<float>")
+    best = [sorted(map(tuple, vector_search.top_k(t, F.col("vec_id") % 5 == 0, k=3).collect())) for t in (plain, odd)]
+    assert best[0] == best[1] and len(best[0]) == 12

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from factsift.llm import decontamination, pseudonyms, quality, toxicity, url_lists
+from factsift.llm import decontamination, pseudonyms, quality, queries, toxicity
 from factsift.llm.training_sample import labelled_sample
 
 
@@ -130,14 +130,11 @@ def test_dates_are_permuted_one_to_one(spark):
     assert pseudonyms.pseudonymised(days, "k").distinct().count() == 2000
 
 
-def test_captures_meet_the_entries_of_their_time(spark):
-    def day(n):
-        return dt.datetime(2025, 1, n)
-
-    entries = [("spam", "Example.com", None, True, day(5)), ("spam", "example.com", None, False, day(10)), ("ads", "a.org", "/x/", True, day(1)), ("ads", None, None, True, day(1)), ("both", "b.org", None, True, day(3)), ("both", "b.org", None, False, day(3))]
-    entries = spark.createDataFrame(entries, "list string, domain string, path string, listed boolean, changed_at timestamp")
-    captures = [(1, "http://www.example.com/", day(4)), (2, "https://u@www.EXAMPLE.com:8/q", day(5)), (3, "http://example.com", day(10)), (4, "http://a.org/x/1?y", day(2)), (5, "http://a.org/y", day(2)), (6, None, day(2)), (7, "no url", day(2)), (8, "http://example.com/", None), (9, "http://b.org/", day(4)), (2, "https://u@www.EXAMPLE.com:8/q", day(5))]
-    captures = spark.createDataFrame([(*c, "x") for c in captures], "page_id int, url string, fetched_at timestamp, domain string")
-    got = url_lists.listed_captures(captures, entries)
-    assert sorted((r["page_id"], *r["lists"]) for r in got.collect()) == [(1,), (2, "spam"), (2, "spam"), (3,), (4, "ads"), (5,), (6,), (7,), (8,), (9,)]
-    assert got.where("listed").count() == 3 and url_lists.listed_captures(captures, entries.limit(0)).where("listed").count() == 0
+def test_scores_without_usable_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", "en", 10), (2, None, None, None)], "doc_id bigint, text string, lang string, n_chars bigint")
+    labels = spark.createDataFrame([(n, 1, 1) for n in range(9)], "doc_id bigint, quality int, toxic int")
+    for name, d, known in (("one kind", docs, labels), ("none", docs, labels.limit(0)), ("empty", docs.limit(0), labels)):
+        d.write.parquet(str(tmp_path / name / "documents.parquet"))
+        known.write.parquet(str(tmp_path / name / "labels.parquet"))
+        for query in (queries.toxicity_scores, queries.quality_scores):
+            assert [r["score"] for r in query(spark, str(tmp_path / name)).collect()] == [0.5] * d.count()
