@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factsift.functions.counts import COUNT_COLUMNS
 from factsift.operators.dictionary import CATEGORY_COLUMNS
-from factsift.plans.common import count_sql, valid_sql
+from factsift.plans.common import VALID_ROWS_CTE, count_sql, valid_sql, valid_statements
 from factsift.plans.evaluation_queries import CONFUSION_COUNTS_SQL
 from factsift.plans.landing_queries import LOAD_STATEMENT_FILES_SQL, RECORDS_CTES
 from factsift.session import scratch_path
@@ -132,3 +132,25 @@ def stream_encode_statements(spark: SparkSession, folder: str) -> DataFrame:
     rows = jobs.file_stream(spark, tables.table_path(folder, "statements"))
     _await(jobs.encode_statements_stream(rows, tables.code_book(spark, folder), f"{root}/tables", f"{root}/checkpoint"))
     return jobs.encoded_statements(spark, f"{root}/tables")
+
+
+def stream_category_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the categories of test statements, read as a stream, drift from the training data, by day."""
+    root = scratch_path(spark, "stream-drift")
+    _await(jobs.category_values_stream(jobs.file_stream(spark, tables.table_path(folder, "statements")), f"{root}/values", f"{root}/checkpoint"))
+    landed = spark.read.schema(jobs.DRIFT_SCHEMA).parquet(f"{root}/values")
+    return jobs.category_drift(landed, valid_statements(spark, folder).where("split = 'train'"))
+
+
+STREAM_CATEGORY_DRIFT_SQL = (
+    f"WITH {VALID_ROWS_CTE},\nlong AS ("
+    + " UNION ALL ".join(f"SELECT split, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, '{c}' AS feature, {c} AS value FROM valid" for c in CATEGORY_COLUMNS)
+    + "),\nknown AS (SELECT feature, value, count(*) AS k, sum(count(*)) OVER (PARTITION BY feature) AS total FROM long WHERE split = 'train' GROUP BY feature, value),\n"
+    "days AS (SELECT day, feature, count(*) AS rows FROM long WHERE split = 'test' GROUP BY ALL),\n"
+    "seen AS (SELECT day, feature, value, count(*) AS n FROM long WHERE split = 'test' GROUP BY ALL),\n"
+    "every AS (SELECT d.day, d.feature, d.rows, v.value FROM days d JOIN (SELECT DISTINCT feature, value FROM long) v USING (feature))\n"
+    "SELECT e.day, e.feature, e.rows, CAST(sum(CASE WHEN k.k IS NULL THEN coalesce(s.n, 0) ELSE 0 END) AS BIGINT) AS unseen_rows, "
+    "CASE WHEN (SELECT count(*) FROM known) > 0 THEN sum(abs(coalesce(s.n, 0) / e.rows - coalesce(k.k / k.total, 0))) / 2 END AS distance FROM every e "
+    "LEFT JOIN seen s ON s.day = e.day AND s.feature = e.feature AND s.value IS NOT DISTINCT FROM e.value "
+    "LEFT JOIN known k ON k.feature = e.feature AND k.value IS NOT DISTINCT FROM e.value GROUP BY e.day, e.feature, e.rows"
+)

@@ -327,3 +327,46 @@ def encode_statements_stream(
 
 def encoded_statements(spark: SparkSession, output_root: str) -> DataFrame:
     return PartTable(spark, f"{output_root}/encoded").read(ENCODED_SCHEMA).drop("batch_id").select(*ENCODED_COLUMNS)
+
+
+# ------------------------------------------------------- drift of categories
+
+DRIFT_SCHEMA = "line_id bigint, day date, " + ", ".join(f"{c} string" for c in CATEGORY_COLUMNS)
+
+
+def category_values_stream(statements: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Lands the category values of valid test statements, once a line, for :func:`category_drift`.
+
+    Spark's file sink records each batch with the files it wrote, so a restart neither
+    loses nor repeats rows, and the folder reads as one plain table.
+    """
+    use_disk_state_store(statements.sparkSession)
+    day = F.date_from_unix_date(F.floor(F.unix_timestamp("landed_at") / 86400).cast("int"))
+    rows = statements.where((F.col("split") == "test") & all_counts_valid()).select("line_id", day.alias("day"), *CATEGORY_COLUMNS)
+    writer = rows.dropDuplicates(["line_id"]).writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def category_drift(landed: DataFrame, baseline: DataFrame) -> DataFrame:
+    """``(day, feature, rows, unseen_rows, distance)``: how far each day's category values are from the training data's.
+
+    ``landed`` is the table that :func:`category_values_stream` writes and ``baseline`` holds the
+    training rows' categories, one row a line.  ``distance`` is half the sum of the
+    differences between each value's shares of the day and of the baseline; null without a baseline.
+
+    Values are counted first.  Only those a day has are matched to the baseline: a
+    value that the day lacks adds its baseline share, which is what the matched
+    values leave of the whole.
+    """
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS))).alias("pair")
+    days = landed.select("day", pairs).groupBy("day", "pair.feature", "pair.value").agg(F.count(F.lit(1)).alias("n"))
+    known = baseline.select(pairs).groupBy("pair.feature", "pair.value").agg(F.count(F.lit(1)).alias("known"))
+    known = known.select(F.col("feature").alias("_feature"), F.col("value").alias("_value"), "known")
+    total = baseline.count()
+    met = days.join(known, (days["feature"] == known["_feature"]) & days["value"].eqNullSafe(known["_value"]), "left").fillna(0, ["known"])
+    sizes = days.groupBy("day", "feature").agg(F.sum("n").alias("rows"))
+    share = F.col("known") / F.lit(total or None).cast("double")
+    return met.join(sizes, ["day", "feature"]).groupBy("day", "feature", "rows").agg(
+        F.sum(F.when(F.col("known") == 0, F.col("n")).otherwise(0)).alias("unseen_rows"),
+        ((F.sum(F.abs(F.col("n") / F.col("rows") - share)) + 1 - F.sum(share)) / 2).alias("distance"),
+    )
