@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -49,3 +51,19 @@ def test_rows_that_share_a_vec_id_or_have_none(spark):
     odd = spark.createDataFrame([*rows, *rows[:9], (None, [9.0, 9.0])], "vec_id bigint, embedding array<float>")
     best = [sorted(map(tuple, vector_search.top_k(t, F.col("vec_id") % 5 == 0, k=3).collect())) for t in (plain, odd)]
     assert best[0] == best[1] and len(best[0]) == 12
+
+
+def test_a_plan_is_made_in_a_process_that_has_forked():
+    # Threads of numpy's libraries do not survive a fork, such as starting Spark takes.
+    script = """
+import os, numpy as np
+from factsift.llm import packing
+a = np.ones((300, 300)); a @ a
+if os.fork() == 0:
+    os._exit(0)
+os.wait()
+rng = np.random.default_rng(0)
+plan = packing.make_plan({size: int(rng.integers(1, 900)) for size in range(1, 1024)})
+assert plan.sequences
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120)
