@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factsift.functions.counts import COUNT_COLUMNS, parse_count
-from factsift.functions.labels import label_binary
-from factsift.operators import bootstrap, encoding, history, importance, isotonic, metrics, models, ordinal, sinks, topics
+from factsift.functions.labels import label_binary, label_ordinal
+from factsift.operators import bootstrap, encoding, history, importance, isotonic, metrics, models, ordinal, sinks, topics, words
 from factsift.operators.cleaning import FEATURE_COLUMNS, clean_records, feature_array, model_rows
 from factsift.operators.dictionary import CATEGORY_COLUMNS
 from factsift.plans.common import SIX_CLASS_SQL, TWO_CLASS_SQL, UNIQUE_STATEMENTS_CTE, VALID_ROWS_CTE, unique_statements, valid_statements
+from factsift.plans.evaluation_queries import report_ctes
 from factsift.plans.model_queries import training_examples
 from factsift.plans.workflows import linear_report_of_examples, statement_examples
 from factsift.session import kept, scratch_path
@@ -155,6 +156,32 @@ def ordinal_regression(spark: SparkSession, folder: str, output: str | None = No
     return spark.createDataFrame(rows, "parameter string, index int, value double")
 
 
+def statement_text_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ten quality metrics of classifying test statements into the six classes by their words alone; also written to ``output``."""
+    rows = valid_statements(spark, folder, extra=["statement"]).withColumn("label", label_ordinal("verdict"))
+    pairs = words.predicted_by_words(rows, 6).select(F.lit("words").alias("run_id"), "label", "prediction")
+    report = metrics.metrics_report(metrics.kept_confusion_counts(pairs))
+    sinks.write_lines(metrics.format_report(report), output or scratch_path(spark, "text-report"))
+    return report.select("line_no", "section", "metric", "value")
+
+
+STATEMENT_TEXT_REPORT_SQL = (
+    f"WITH {VALID_ROWS_CTE},\ncoded AS (SELECT line_id, split, statement, {SIX_CLASS_SQL} AS label FROM valid),\n"
+    "held AS (SELECT line_id, split, label, lower(unnest(regexp_extract_all(statement, '[\\p{L}\\p{M}\\p{N}]+'))) AS word FROM coded),\n"
+    "word_counts AS (SELECT label, word, count(*) AS m FROM held WHERE split = 'train' GROUP BY ALL),\n"
+    "given_classes AS (SELECT c.label, count(*) AS n, (SELECT coalesce(sum(m), 0) FROM word_counts k WHERE k.label = c.label) AS total, "
+    "(SELECT count(DISTINCT word) FROM word_counts) AS v FROM coded c WHERE split = 'train' GROUP BY c.label),\n"
+    "known_words AS (SELECT h.line_id, h.word FROM held h WHERE split = 'test' AND word IN (SELECT word FROM word_counts)),\n"
+    "class_scores AS (SELECT t.line_id, t.label AS truth, c.label, ln(c.n + 1) + coalesce(sum(ln((coalesce(k.m, 0) + 1) / (c.total + c.v))) "
+    "FILTER (h.word IS NOT NULL), 0) AS score FROM coded t CROSS JOIN given_classes c LEFT JOIN known_words h ON h.line_id = t.line_id "
+    "LEFT JOIN word_counts k ON k.word = h.word AND k.label = c.label WHERE t.split = 'test' GROUP BY t.line_id, t.label, c.label, c.n),\n"
+    "pairs AS (SELECT 'words' AS run_id, CAST(truth AS DOUBLE) AS label, CAST(arg_max(label, (round(score, 9), -label)) AS DOUBLE) AS prediction "
+    "FROM class_scores GROUP BY line_id, truth),\n"
+    + report_ctes("pairs")
+    + "\nSELECT CAST(line_no AS INTEGER) AS line_no, section, metric, CAST(value AS DOUBLE) AS value FROM rep"
+)
+
+
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's scores as calibrated probabilities that never fall as the score rises."""
     # Adding 0.0 makes the two zeros one score.

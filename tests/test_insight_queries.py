@@ -17,6 +17,7 @@ CASES = {
     "history": (iq.speaker_history_as_of, iq.SPEAKER_HISTORY_AS_OF_SQL),
     "encoding": (iq.out_of_fold_encoding, iq.OUT_OF_FOLD_ENCODING_SQL),
     "topics": (iq.subject_patterns, iq.SUBJECT_PATTERNS_SQL),
+    "words": (iq.statement_text_report, iq.STATEMENT_TEXT_REPORT_SQL),
     "calibration": (iq.score_calibration, iq.SCORE_CALIBRATION_SQL),
 }
 
