@@ -22,7 +22,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factsift.llm.repeats import Elements, covered, repeated_windows, with_stretches
 from factsift.llm.row_keys import keyed
@@ -70,8 +69,8 @@ def removed_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         marks[order] = same | np.append(same[1:], False)
         return marks
 
-    rows, _ = keyed(docs.select("doc_id", "text"), "key")
-    stretches = repeated_windows(rows.select(F.col("key").alias("doc_id"), "text"), read, cut, compare, length, min(GRAM, length), keep_first=False)
+    rows = keyed(docs.select("doc_id", "text"), "key")[0].where("key is not null")
+    stretches = repeated_windows(rows, read, cut, compare, length, min(GRAM, length))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):

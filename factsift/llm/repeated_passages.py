@@ -24,11 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factsift.llm.repeats import Elements, covered, repeated_windows, with_stretches
 from factsift.llm.row_keys import keyed
-from factsift.llm.text_arrays import BASE, powers, runs, slices, text_bytes, words
+from factsift.llm.text_arrays import BASE, powers, runs, slices, text_bytes, word_bounds, words
 
 LENGTH = 20
 #: Words of an anchor gram.
@@ -43,20 +42,22 @@ def read(texts: pa.Array) -> Elements:
 
 
 def cut(texts: pa.Array, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The hashes of the words [start, end) of the given texts."""
-    w = words(*text_bytes(texts))
-    return pa.array([w.hashes[a:b].tobytes() for a, b in zip(w.first[text] + start, w.first[text] + end, strict=True)], pa.binary())
+    """The words [start, end) of the given texts, with the white space between them."""
+    data, offsets = text_bytes(texts)
+    first, starts, ends = word_bounds(data, offsets)
+    begin, stop = starts[first[text] + start], ends[first[text] + end - 1]
+    return pa.array([data[a:b].tobytes() for a, b in zip(begin, stop, strict=True)], pa.binary())
 
 
 def deep_nodes(letters: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """(suffix, node) of the suffixes that share a node of the suffix tree at ``depth`` with others."""
     suffix, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for level in range(depth):
-        letter = letters[starts[suffix] + level]
-        order = np.lexsort((letter, node))
-        suffix, node, letter = suffix[order], node[order], letter[order]
+        branch = node * len(letters) + letters[starts[suffix] + level]
+        order = np.argsort(branch)
+        suffix, branch = suffix[order], branch[order]
         new = np.ones(len(suffix), bool)
-        new[1:] = (node[1:] != node[:-1]) | (letter[1:] != letter[:-1])
+        new[1:] = branch[1:] != branch[:-1]
         node = np.cumsum(new) - 1
         shared = np.bincount(node, minlength=1)[node] > 1
         suffix, node = suffix[shared], node[shared]
@@ -67,9 +68,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: the words that stay, joined by single spaces."""
 
     def compare(cell: pa.Table) -> np.ndarray:
-        data, offsets = text_bytes(cell.column("content").combine_chunks())
-        _, letters = np.unique(data.view(np.uint64), return_inverse=True)
-        starts, _ = runs(offsets // 8, length)
+        w = words(*text_bytes(cell.column("content").combine_chunks()))
+        _, letters = np.unique(w.hashes, return_inverse=True)
+        starts, _ = runs(w.first, length)
         suffix, node = deep_nodes(letters, starts, length)
         marks = np.zeros(len(starts), bool)
         if len(suffix):
@@ -79,8 +80,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             marks[suffix] = suffix != first[node]
         return marks
 
-    rows, _ = keyed(docs.select("doc_id", "text"), "key")
-    stretches = repeated_windows(rows.select(F.col("key").alias("doc_id"), "text"), read, cut, compare, length, min(GRAM, length), keep_first=True)
+    rows = keyed(docs.select("doc_id", "text"), "key")[0].where("key is not null")
+    stretches = repeated_windows(rows, read, cut, compare, length, min(GRAM, length))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):

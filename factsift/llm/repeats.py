@@ -6,14 +6,18 @@ equal windows always share an anchor at the same place.  Successive windows of
 one text with the same anchor form a run, described by one short row: the hashes
 of its anchor and of its whole content.
 
-* A run whose content occurs again is settled as a whole.
 * A run whose anchor occurs nowhere else cannot hold a repeated window.
-* The others share an anchor but differ somewhere.  One example of each is
-  fetched from its text and compared window by window, in cells.
+* Of runs with equal content, the first and the last are examples.  The examples
+  of all contents are fetched from their texts and compared window by window, in
+  cells, so every repeat is confirmed on the texts themselves.
+* The copies between the first and the last example are repeated as a whole.
 
-A cell holds the runs of many anchors, up to a bounded number.  The runs of an
-anchor that has more than that are cut into blocks, and each pair of blocks is a
-cell.  So a passage found in a third of all texts never meets in one task.
+Runs are shuffled once.  The runs of an anchor that holds a large share of all
+runs are dealt over several tasks, each with examples of its own.
+
+A cell holds the examples of many anchors, up to a bounded number.  The examples
+of an anchor that has more than that are cut into blocks, and each pair of blocks
+is a cell.  So a passage found in a third of all texts never meets in one task.
 """
 
 from __future__ import annotations
@@ -23,18 +27,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factsift.llm.text_arrays import mixed, runs, slices, stretch_hashes
-from factsift.session import scratch_path
+from factsift.session import kept, scratch_path
 
 #: Runs that one cell holds, and that one block of a frequent anchor holds.
 CELL_RUNS = 16384
 BLOCK_RUNS = 4096
+#: Runs looked at to find frequent anchors, and how many of them make an anchor frequent.
+SEEN_RUNS = 1_000_000
+FREQUENT_RUNS = 1000
+#: Longest list of anchors with several blocks that is broadcast; a longer one is joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 _PLACE = np.uint64((1 << 27) - 1)
 
-RUN = "doc_id bigint, start bigint, windows bigint"
+RUN = "key bigint, start bigint, windows bigint"
 
 
 @dataclass
@@ -73,95 +82,97 @@ def anchored_runs(e: Elements, length: int, gram: int) -> tuple[np.ndarray, ...]
     return text, start - e.first[text], windows, hashes[anchor], content
 
 
-def _again(text: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """Whether the same text holds the same run earlier."""
-    order = np.lexsort((np.arange(len(text)), content, text))
-    same = np.zeros(len(text), bool)
-    same[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
-    return same
+def _saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once to the checkpoint folder, compressed."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _all_runs(docs: DataFrame, read: Callable[[pa.Array], Elements], length: int, gram: int) -> DataFrame:
-    """Every run of every text, written once to the checkpoint folder."""
+def _all_runs(rows: DataFrame, read: Callable[[pa.Array], Elements], length: int, gram: int) -> DataFrame:
+    """Every run of every text."""
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows):
+    def batches(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(texts):
             text, start, windows, anchor, content = anchored_runs(read(batch.column("text")), length, gram)
             columns = [
-                batch.column("doc_id").take(pa.array(text)),
+                batch.column("key").take(pa.array(text)),
                 *(pa.array(x.view(np.int64)) for x in (start, windows, anchor, content)),
-                pa.array(_again(text, content)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "windows", "anchor", "content", "again"])
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "start", "windows", "anchor", "content"])
+
+    return _saved(rows.select("key", "text").mapInArrow(batches, f"{RUN}, anchor bigint, content bigint"), "runs")
 
-    path = scratch_path(docs.sparkSession, "runs")
-    schema = f"{RUN}, anchor bigint, content bigint, again boolean"
-    docs.select("doc_id", "text").mapInArrow(batches, schema).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+
+def _repeated_runs(found: DataFrame) -> DataFrame:
+    """Runs whose anchor occurs again, with ``example`` for the first and last of each content.
+
+    Which anchors are frequent is judged by a sample.  It only decides how many
+    tasks share an anchor's runs: each then has its own examples, and none is dropped.
+    """
+    share = min(1.0, SEEN_RUNS / max(found.count(), 1))
+    seen = found.sample(share, seed=1).groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= FREQUENT_RUNS)
+    frequent = kept(seen.select("anchor", F.ceil(F.col("seen") / FREQUENT_RUNS).alias("parts")))
+    part = F.pmod(F.xxhash64("key", "start"), "parts").alias("part")
+    dealt = found.join(F.broadcast(frequent), "anchor", "left").select("key", "start", "windows", "anchor", "content", part)
+    near = Window.partitionBy("anchor", "part").orderBy("content", "key", "start")
+    dealt = dealt.select("*", F.lag("content").over(near).alias("before"), F.lead("content").over(near).alias("after"))
+    example = F.coalesce(F.col("before") != F.col("content"), F.lit(True)) | F.coalesce(F.col("after") != F.col("content"), F.lit(True))
+    again = dealt.where("before is not null or after is not null or part is not null")
+    return _saved(again.select("key", "start", "windows", "anchor", example.alias("example")), "repeated-runs")
 
 
 def repeated_windows(
-    docs: DataFrame,
+    rows: DataFrame,
     read: Callable[[pa.Array], Elements],
     cut: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.Array],
     compare: Callable[[pa.Table], np.ndarray],
     length: int,
     gram: int,
-    keep_first: bool,
 ) -> DataFrame:
-    """``(doc_id, start, windows)``: stretches of successive windows that are repeated.
-
-    The doc_ids of ``docs`` are neither null nor repeated.
+    """``(key, start, windows)``: stretches of successive windows that are repeated.
 
-    With ``keep_first`` the first occurrence, by doc_id and then by start, does
-    not count as repeated; without it, every occurrence does.  ``cut`` takes
-    the contents of runs out of texts.  ``compare`` takes a cell's
-    ``(doc_id, start, windows, content)`` and marks its repeated windows, in order.
+    ``rows`` holds ``(key, doc_id, text)``; its keys are neither null nor repeated.
+    ``cut`` takes the contents of runs out of texts.  ``compare`` takes a cell's
+    ``(key, start, windows, content)``, sorted by key and start, and marks its
+    repeated windows.  It may leave out the first of equal windows, by that order.
     """
-    found = _all_runs(docs, read, length, gram)
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("first_id"))
-    kinds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("times").alias("all")).where("all > 1")
-    known = contents.join(kinds.select("anchor", "kinds"), "anchor")
-    met = found.join(known, ["anchor", "content"])
-    example = (F.col("doc_id") == F.col("first_id")) & ~F.col("again")
-    settled = ~example if keep_first else F.col("times") > 1
-    met = met.select("doc_id", "start", "windows", "anchor", "kinds", settled.alias("settled"), (example & (F.col("kinds") > 1)).alias("open"))
-    met = met.where("settled or open").checkpoint()
-
-    open_runs = met.where("open")
-    count = open_runs.count()
-    blocks = F.ceil(F.col("kinds") / BLOCK_RUNS).cast("int")
-    common = F.col("kinds") > BLOCK_RUNS
-    cells = open_runs.select(
-        "doc_id",
+    met = _repeated_runs(_all_runs(rows, read, length, gram))
+    examples = met.where("example")
+    count = examples.count()
+    crowded = examples.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BLOCK_RUNS).cast("int").alias("blocks")).where("blocks > 1")
+    crowded = kept(crowded)
+    if crowded.count() <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
+    common = F.col("blocks").isNotNull()
+    cells = examples.join(crowded, "anchor", "left").select(
+        "key",
         F.struct(
             "start",
             "windows",
             F.when(common, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(count // CELL_RUNS + 1))).alias("cell"),
-            F.when(common, blocks).otherwise(0).alias("blocks"),
-            F.when(common, F.pmod(F.xxhash64("doc_id", "start"), blocks)).otherwise(0).cast("int").alias("block"),
+            F.coalesce("blocks", F.lit(0)).alias("blocks"),
+            F.when(common, F.pmod(F.xxhash64("key", "start"), "blocks")).otherwise(0).cast("int").alias("block"),
         ).alias("run"),
-    ).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    ).groupBy("key").agg(F.collect_list("run").alias("runs"))
 
-    def contents_of(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows):
+    def contents_of(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(texts):
             lists = batch.column("runs")
             text = lists.value_parent_indices().to_numpy()
             own = lists.flatten()
             start, windows = own.field("start").to_numpy(), own.field("windows").to_numpy()
-            columns = [batch.column("doc_id").take(pa.array(text)), *own.flatten(), cut(batch.column("text"), text, start, start + windows - 1 + length)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "windows", "cell", "blocks", "block", "content"])
+            columns = [batch.column("key").take(pa.array(text)), *own.flatten(), cut(batch.column("text"), text, start, start + windows - 1 + length)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "start", "windows", "cell", "blocks", "block", "content"])
 
-    spans = docs.select("doc_id", "text").join(cells, "doc_id").mapInArrow(
-        contents_of, f"{RUN}, cell bigint, blocks int, block int, content binary"
-    )
+    spans = rows.join(cells, "key").mapInArrow(contents_of, f"{RUN}, cell bigint, blocks int, block int, content binary")
     other = F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)).alias("other")
     spans = spans.select("*", other).select(
-        "doc_id", "start", "windows", "content", "cell", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        "key", "start", "windows", "content", "cell", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
 
     def compared(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        cell = cell.sort_by([("key", "ascending"), ("start", "ascending")])
         marks = compare(cell)
         windows = cell.column("windows").to_numpy()
         ends = np.cumsum(windows)
@@ -171,9 +182,9 @@ def repeated_windows(
         stop = np.flatnonzero(marks & (np.append(edge[1:-1], True) | ~np.concatenate([marks[1:], [False]])))
         run = np.searchsorted(ends, begin, "right")
         start = cell.column("start").to_numpy()[run] + begin - (ends - windows)[run]
-        return pa.table({"doc_id": cell.column("doc_id").take(pa.array(run)), "start": start, "windows": stop - begin + 1})
+        return pa.table({"key": cell.column("key").take(pa.array(run)), "start": start, "windows": stop - begin + 1})
 
-    return met.where("settled").select("doc_id", "start", "windows").unionByName(
+    return met.where("not example").select("key", "start", "windows").unionByName(
         spans.groupBy("cell", "blocks", "low", "high").applyInArrow(compared, RUN)
     )
 
@@ -190,6 +201,6 @@ def covered(lists: pa.Array, first: np.ndarray, length: int) -> np.ndarray:
 
 
 def with_stretches(rows: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``(doc_id, text, stretches)`` of every row; the ``doc_id`` of ``stretches`` is the row's ``key``."""
-    lists = stretches.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
-    return rows.join(lists, "key", "left").select("doc_id", "text", "stretches")
+    """``rows`` with the list of each row's ``stretches``, null for none."""
+    lists = stretches.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
+    return rows.join(lists, "key", "left")

@@ -44,9 +44,10 @@ def kept_words(rows, length):
     return out
 
 
-@pytest.mark.parametrize("block", [4096, 2])
-def test_repeats_match_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "frequent"), [(4096, 1000), (2, 1000), (4096, 2), (2, 1)])
+def test_repeats_match_brute_force(spark, monkeypatch, block, frequent):
     monkeypatch.setattr(repeats, "BLOCK_RUNS", block)
+    monkeypatch.setattr(repeats, "FREQUENT_RUNS", frequent)
     docs = spark.createDataFrame([(d, t, 0) for d, t in ROWS], "doc_id bigint, text string, start int")
     got = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"])) for r in repeated_bytes.removed_bytes(docs, 40).collect()}
     assert got == kept_bytes(ROWS, 40)
