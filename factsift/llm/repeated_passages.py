@@ -5,11 +5,11 @@ the corpus (in a document of smaller doc_id, or earlier in the same document) is
 removed, so the first occurrence of each passage stays.  Words are runs of
 characters other than ASCII white space and are compared unchanged.
 
-:mod:`factsift.llm.repeats` settles whole runs first and splits the remaining
-suffixes into groups that fit a task, by content they have in common.  Each
-group grows a suffix tree level by level: the suffixes of a node are told apart
-by their next word, and suffixes alone in their node are dropped, for they
-repeat nothing.  Inner nodes as deep as a window are the repeated passages.
+:mod:`factsift.llm.repeats` splits the suffixes that may repeat into groups that
+fit a task, by content they have in common.  Each group grows a suffix tree level
+by level: the suffixes of a node are told apart by their next word, and suffixes
+alone in their node are dropped, for they repeat nothing.  Inner nodes as deep as
+a window are the repeated passages.
 
 Defined results: null, empty and blank texts have no words and lose none.
 Documents shorter than a window are kept whole.  Of repeated rows the one with the

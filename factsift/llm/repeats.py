@@ -9,7 +9,7 @@ of its anchor and of its whole content.
 * A run whose anchor occurs nowhere else cannot hold a repeated window.
 * Of runs with equal content, the first and the last are examples.  The examples
   of all contents are fetched from their texts and compared window by window, in
-  cells, so every repeat is confirmed on the texts themselves.
+  cells, so every distinct repeat is confirmed on the texts themselves.
 * The copies between the first and the last example are repeated as a whole.
 
 Runs are shuffled once.  The runs of an anchor that holds a large share of all
@@ -34,7 +34,7 @@ from factsift.llm.text_arrays import mixed, runs, slices, stretch_hashes
 from factsift.session import kept, scratch_path
 
 #: Runs that one cell holds, and that one block of a frequent anchor holds.
-CELL_RUNS = 16384
+CELL_RUNS = 8192
 BLOCK_RUNS = 4096
 #: Runs looked at to find frequent anchors, and how many of them make an anchor frequent.
 SEEN_RUNS = 1_000_000

@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from factsift.llm import repeated_bytes, repeated_passages, repeats
@@ -55,6 +56,26 @@ def test_repeats_match_brute_force(spark, monkeypatch, block, frequent):
     assert got == kept_words(ROWS, 6)
 
 
+@pytest.mark.parametrize("length", [1, 5, 8, 30])
+def test_suffixes_are_sorted_by_their_bytes(length):
+    numbers = np.random.default_rng(length)
+    piece = numbers.integers(97, 99, 60)
+    data = np.concatenate([piece, numbers.integers(97, 100, 300), piece, piece[:45], np.full(70, 97)]).astype(np.uint8)
+    starts = np.arange(len(data) - length + 1)
+    order, same = repeated_bytes.sorted_suffixes(data, starts, length)
+    heads = [data[s : s + length].tobytes() for s in starts]
+    assert order.tolist() == sorted(range(len(starts)), key=lambda n: heads[n])
+    assert same.tolist() == [n > 0 and heads[order[n]] == heads[order[n - 1]] for n in range(len(order))]
+
+
+def test_equal_hashes_of_different_bytes_repeat_nothing(monkeypatch):
+    # With all byte values alike, every string of one length has the same hash.
+    monkeypatch.setattr(repeated_bytes, "prefix_sums", lambda data: np.zeros(len(data) + 1, np.uint64))
+    data = np.frombuffer(b"same start, one end; same start, two end", np.uint8)
+    _, same = repeated_bytes.sorted_suffixes(data, np.array([0, 21]), 19)
+    assert not same.any()
+
+
 def test_rows_that_share_a_doc_id_or_have_none(spark):
     # The phrase has several continuations, so its runs are compared and not settled as wholes.
     rows = [*ROWS, (1, ROWS[0][1]), (2, ROWS[1][1]), (2, f"another text of this id has {PASSAGE} too"), (None, f"no id {PASSAGE} here"), (None, ROWS[3][1])]
