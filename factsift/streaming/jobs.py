@@ -1,9 +1,10 @@
 """Structured Streaming jobs over landed lines, statements and scored pairs.
 
-Every job reads a folder of Parquet files as a file stream and writes each
-micro-batch from ``foreachBatch`` into :class:`~factsift.streaming.parts.PartTable`
-folders, so its results survive stops, crashes and restarts without loss or
-double counting:
+Every job reads a folder of Parquet files as a file stream.  Jobs that only add
+rows write them with Spark's file sink; those that aggregate or grow a code book
+write each micro-batch from ``foreachBatch`` into
+:class:`~factsift.streaming.parts.PartTable` folders.  Either way results survive
+stops, crashes and restarts without loss or double counting:
 
 * the stream's checkpoint records which files each batch read, so a restart
   resumes after the last recorded batch and replays an unfinished one with
@@ -89,6 +90,18 @@ def run_stream(stream: DataFrame, checkpoint: str, process, trigger: dict | None
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def append_stream(
+    rows: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, partition_by: tuple[str, ...] = ()
+) -> StreamingQuery:
+    """Starts ``rows`` with the Parquet folder ``output`` as its sink.
+
+    Spark's file sink records each batch with the files it wrote, so a restart neither
+    loses nor repeats rows, and the folder reads as one plain table.
+    """
+    writer = rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return writer.partitionBy(*partition_by).trigger(**(trigger or {"availableNow": True})).start()
+
+
 # ---------------------------------------------------------------- scored pairs
 
 CONFUSION_PART_SCHEMA = "run_id string, label double, prediction double, rows bigint"
@@ -159,38 +172,34 @@ TYPED_SCHEMA = "line_id bigint, piece_no int, split string, " + ", ".join(
     f"{c} bigint" if c in COUNT_COLUMNS else f"{c} string" for c in RECORD_FIELDS
 )
 QUARANTINE_COLUMNS = ["line_id", "piece_no", "split", "file_path", "reason", "record"]
-QUARANTINE_SCHEMA = "line_id bigint, piece_no int, split string, file_path string, reason string, record string"
+RECORD_SCHEMA = f"{TYPED_SCHEMA}, file_path string, reason string, record string, accepted boolean"
 
 
 def ingest_lines_stream(lines: DataFrame, output_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validates landed ``(line_id, file_path, line)`` rows into the typed and quarantine tables.
 
-    A line_id is processed the first time it arrives; its records are cut,
-    checked against the 14-field layout and written once, valid ones to
-    ``<output_root>/statements``, the rest with their reason to
-    ``<output_root>/quarantine``.
+    A line_id is processed the first time it arrives; its records are cut, checked
+    against the 14-field layout and written once to ``<output_root>/records``.  That
+    table is partitioned by ``accepted``: valid records are read by
+    :func:`ingested_statements`, the rest with their reason by :func:`ingested_quarantine`.
     """
-    spark = lines.sparkSession
-    use_disk_state_store(spark)
-    good = PartTable(spark, f"{output_root}/statements")
-    bad = PartTable(spark, f"{output_root}/quarantine")
+    use_disk_state_store(lines.sparkSession)
     unique = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
+    records = typed_records(split_records(unique, keep=["line_id", "file_path"]), keep=["line_id", "file_path", "piece_no"])
+    records = records.withColumn("split", split_of("file_path")).withColumn("accepted", F.col("reason").isNull())
+    # An accepted record is kept by its fields alone.
+    records = records.withColumn("record", F.when(~F.col("accepted"), F.col("record")))
+    rows = records.select(*TYPED_COLUMNS, "file_path", "reason", "record", "accepted")
+    return append_stream(rows, f"{output_root}/records", checkpoint, trigger, partition_by=("accepted",))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        records = typed_records(split_records(batch, keep=["line_id", "file_path"]), keep=["line_id", "file_path", "piece_no"])
-        records = records.withColumn("split", split_of("file_path")).persist()
-        try:
-            good.write(records.where(F.col("reason").isNull()).select(*TYPED_COLUMNS), batch_id)
-            bad.write(records.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), batch_id)
-        finally:
-            records.unpersist()
 
-    return run_stream(unique, checkpoint, process, trigger)
+def _ingested(spark: SparkSession, output_root: str) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{output_root}/records")
 
 
 def ingested_statements(spark: SparkSession, output_root: str) -> DataFrame:
     """The typed statement table written by :func:`ingest_lines_stream`."""
-    return PartTable(spark, f"{output_root}/statements").read(TYPED_SCHEMA).drop("batch_id").select(*TYPED_COLUMNS)
+    return _ingested(spark, output_root).where("accepted").select(*TYPED_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, output_root: str) -> DataFrame:
@@ -207,7 +216,7 @@ def quarantine_summary(spark: SparkSession, output_root: str) -> DataFrame:
 
 def ingested_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
     """The quarantined records written by :func:`ingest_lines_stream`."""
-    return PartTable(spark, f"{output_root}/quarantine").read(QUARANTINE_SCHEMA).drop("batch_id").select(*QUARANTINE_COLUMNS)
+    return _ingested(spark, output_root).where("not accepted").select(*QUARANTINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- statements
@@ -263,18 +272,14 @@ def score_statements_stream(
     use_disk_state_store(statements.sparkSession)
     book = frozen_copy(code_book, f"{output_root}/code_book")
     svms = [m for m in load_linear_models(model_weights) if m.kind == "svm"]
-    parts = PartTable(statements.sparkSession, f"{output_root}/scores")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        coded = apply_codes(batch.where(all_counts_valid()), book, unknown="size")
-        scored = score_linear(_with_features(coded), svms, keep=["line_id", "landed_at"])
-        parts.write(scored.select(*SCORE_COLUMNS), batch_id)
-
-    return run_stream(_unique_statements(statements, ["landed_at"]), checkpoint, process, trigger)
+    unique = _unique_statements(statements, ["landed_at"])
+    coded = apply_codes(unique.where(all_counts_valid()), book, unknown="size")
+    scored = score_linear(_with_features(coded), svms, keep=["line_id", "landed_at"])
+    return append_stream(scored.select(*SCORE_COLUMNS), f"{output_root}/scores", checkpoint, trigger)
 
 
 def streamed_scores(spark: SparkSession, output_root: str) -> DataFrame:
-    return PartTable(spark, f"{output_root}/scores").read(SCORE_SCHEMA).drop("batch_id").select(*SCORE_COLUMNS)
+    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output_root}/scores").select(*SCORE_COLUMNS)
 
 
 ENCODED_COLUMNS = ["line_id", "split", "landed_at", "label_six", "label_two", *CATEGORY_COLUMNS, *COUNT_COLUMNS]
@@ -335,16 +340,11 @@ DRIFT_SCHEMA = "line_id bigint, day date, " + ", ".join(f"{c} string" for c in C
 
 
 def category_values_stream(statements: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Lands the category values of valid test statements, once a line, for :func:`category_drift`.
-
-    Spark's file sink records each batch with the files it wrote, so a restart neither
-    loses nor repeats rows, and the folder reads as one plain table.
-    """
+    """Lands the category values of valid test statements, once a line, for :func:`category_drift`."""
     use_disk_state_store(statements.sparkSession)
     day = F.date_from_unix_date(F.floor(F.unix_timestamp("landed_at") / 86400).cast("int"))
     rows = statements.where((F.col("split") == "test") & all_counts_valid()).select("line_id", day.alias("day"), *CATEGORY_COLUMNS)
-    writer = rows.dropDuplicates(["line_id"]).writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return append_stream(rows.dropDuplicates(["line_id"]), output, checkpoint, trigger)
 
 
 def category_drift(landed: DataFrame, baseline: DataFrame) -> DataFrame:
