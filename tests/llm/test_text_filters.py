@@ -30,6 +30,20 @@ def test_toxicity_separates_held_out_texts(spark):
         toxicity.fit(["a", "b"], [0, 0], ["en", "en"])
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Texts made up for the test; "vilewort" and "foulmoss" stand for insults.  The second one
+    # occurs only in the texts whose hashed doc_id is largest.
+    rng = random.Random(3)
+    ids = [r["id"] for r in spark.range(12000).orderBy(F.xxhash64("id")).collect()]
+    insult = {d: ("vilewort" if n < 9000 else "foulmoss") if n % 4 == 0 else "" for n, d in enumerate(ids)}
+    docs = spark.createDataFrame([(d, f"{plain(rng, 9)} {insult[d]} {plain(rng, 3)}", "en") for d in ids], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(d, int(insult[d] != "")) for d in ids], "doc_id bigint, toxic int")
+    model = toxicity.fit_on(docs, labels)
+    clean, *toxic = toxicity.scores(model, pa.array([plain(rng, 12), f"{plain(rng, 9)} vilewort", f"{plain(rng, 9)} foulmoss"]))
+    assert clean < 0.1 and min(toxic) > 0.9
+    assert clean < model.by_language["en"] < min(toxic)
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(plain(rng) if n % 3 else plain(rng).replace(" ", "$$ ").upper(), n % 3 > 0) for n in range(400)]
