@@ -44,6 +44,26 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert clean < model.by_language["en"] < min(toxic)
 
 
+def test_toxicity_training_moves_labelled_tokens_only(spark, monkeypatch, capsys):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.where("doc_id % 8 = 0").select(F.col("doc_id").cast("int").alias("doc_id"), (F.col("doc_id") % 16 / 8).alias("toxic"))
+    monkeypatch.setattr(toxicity, "kept", lambda df: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = toxicity._tokenised(docs, labels)
+        assert rows.groupBy("toxic").count().orderBy("toxic").collect() == [(0, 250), (1, 250)]
+        rows.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) == 2 and not any(re.search(r"\btext#", columns) for columns in moved)
+    marks = toxicity._marks(labels.select(F.col("doc_id").cast("bigint").alias("doc_id")), 500)
+    places = docs.select("doc_id", F.xxhash64("doc_id").alias("place")).toArrow().combine_chunks().to_batches()[0]
+    found = toxicity._marked(places, marks).column("doc_id").to_pylist()
+    assert set(range(0, 4000, 8)) <= set(found) and len(found) < 900
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(plain(rng) if n % 3 else plain(rng).replace(" ", "$$ ").upper(), n % 3 > 0) for n in range(400)]
