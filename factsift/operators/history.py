@@ -28,8 +28,9 @@ def history_before(rows: DataFrame) -> DataFrame:
 
     Rows are summed per speaker and moment before any running sum, so a
     speaker with a third of all rows is no larger than the moments it has.
+    They are summed and then joined to their sums, so they are computed once and saved.
     """
-    rows = rows.withColumn("moment", F.unix_micros("landed_at")).withColumn("code", label_ordinal("verdict"))
+    rows = kept(rows.select("line_id", "split", "speaker", F.unix_micros("landed_at").alias("moment"), label_ordinal("verdict").alias("code")))
     counted = [F.count(F.when((F.col("split") == "train") & (F.col("code") == code), 1)).alias(name) for name, code in COUNTED_CODES.items()]
     moments = kept(rows.groupBy("speaker", "moment").agg(*counted))
     sums = running_sums(moments, ["speaker"], ["moment"], list(COUNTED_CODES), prefix="upto_")

@@ -79,7 +79,8 @@ def speaker_history_as_of(spark: SparkSession, folder: str, output: str | None =
     """
     output = output or scratch_path(spark, "speaker-history")
     known = kept(history.history_before(unique_statements(spark, folder, ["split", "verdict", "speaker", "landed_at"])))
-    clean = clean_records(model_rows(tables.statements(spark, folder))).join(known.drop("split"), "line_id")
+    # The category codes are fitted on these rows, then applied to them.
+    clean = clean_records(kept(model_rows(tables.statements(spark, folder)))).join(known.drop("split"), "line_id")
     before = [c.replace("_count", "_before") for c in COUNT_COLUMNS]
     examples = kept(clean.select(
         "split",

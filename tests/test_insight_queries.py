@@ -12,6 +12,7 @@ from factsift.operators import bootstrap, history, importance, isotonic, metrics
 from factsift.plans import insight_queries as iq
 from factsift.plans.cleaning_queries import LABELED_EXAMPLES_SQL
 from factsift.plans.evaluation_queries import METRICS_REPORT_SQL
+from factsift.sources import tables
 
 CASES = {
     "history": (iq.speaker_history_as_of, iq.SPEAKER_HISTORY_AS_OF_SQL),
@@ -64,6 +65,26 @@ def test_history_counts_only_earlier_train_verdicts(spark):
     assert {r["line_id"]: r["false_before"] for r in got.collect()} == {1: 0, 2: 0, 3: 2, 4: 2, 5: 0, 6: 0}
 
 
+def test_history_reads_the_statements_once_for_counts_and_once_for_models(spark, small_dir, monkeypatch):
+    rows, read = tables.statements(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(tables, "statements", lambda *_: rows.mapInArrow(counted, rows.schema))
+    assert_same(iq.speaker_history_as_of(spark, small_dir), small_dir, iq.SPEAKER_HISTORY_AS_OF_SQL)
+    assert read.value == 2 * rows.count()
+
+
+def test_history_keeps_null_speakers_and_copied_rows(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [(1, "train", "false", None, day), (2, None, "false", None, day + dt.timedelta(1)), (3, "train", None, "", day), (3, "train", None, "", day), (4, "test", "", "", day + dt.timedelta(1))]
+    got = history.history_before(spark.createDataFrame(rows, "line_id bigint, split string, verdict string, speaker string, landed_at timestamp"))
+    assert sorted((r["line_id"], r["false_before"], r["pants_on_fire_before"]) for r in got.collect()) == [(1, 0, 0), (2, 1, 0), (3, 0, 0), (3, 0, 0), (4, 0, 2)]
+
+
 def best_rising(positives, rows):
     """The least-squares curve that never falls, by its formula over all stretches."""
     mean = lambda a, b: sum(positives[a : b + 1]) / sum(rows[a : b + 1])
