@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factsift.operators.dictionary import CATEGORY_COLUMNS
-from factsift.operators.joins import lookup_join
+from factsift.operators.dictionary import CATEGORY_COLUMNS, category_values
+from factsift.operators.joins import lookup_join, table_bytes
 from factsift.session import kept
 
 FOLDS = 5
@@ -21,19 +24,20 @@ def out_of_fold_rates(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS, fo
     of them if none does.  Values are compared exactly, and null is one value.
     """
     rows = rows.withColumn("fold", F.when(F.col("split") == "train", F.pmod("line_id", F.lit(folds)).cast("int")).otherwise(folds))
-    train = rows.where(F.col("split") == "train")
-    # Rows and false rows of each fold, then of all folds: the place of a test row.
-    each = [F.count(F.when(F.col("fold") == k, 1)) for k in range(folds)], [F.coalesce(F.sum(F.when(F.col("fold") == k, F.col("label"))), F.lit(0)) for k in range(folds)]
-    sums = [F.array(*each[0], F.lit(0).cast("bigint")).alias("n"), F.array(*each[1], F.lit(0).cast("bigint")).alias("k")]
-    whole = train.agg(*sums).first()
-
-    def rate(n: F.Column, k: F.Column) -> F.Column:
-        """The mean over all folds but the row's own; null without rows."""
-        count, false = (F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a + b) - x[F.col("fold")] for x in (n, k))
-        return F.when(count > 0, false / count)
-
-    overall = rate(*(F.array(*(F.lit(v).cast("bigint") for v in whole[c])) for c in ("n", "k")))
+    # Rows and false rows of each value in each fold, for all columns in one pass.
+    values = category_values(rows.where(F.col("split") == "train"), columns, ["fold", "label"])
+    sums = [(F.count(F.when(F.col("fold") == k, 1)).alias(f"n{k}"), F.coalesce(F.sum(F.when(F.col("fold") == k, F.col("label"))), F.lit(0)).alias(f"k{k}")) for k in range(folds)]
+    found = kept(values.groupBy("feature", "value").agg(*(s for pair in sums for s in pair)))
+    count, false = (reduce(add, [F.col(f"{x}{k}") for k in range(folds)]) for x in "nk")
+    # The mean without each fold, and last, for test rows, the mean of all folds; null without rows.
+    means = F.array(*((false - F.col(f"k{k}")) / F.nullif(count - F.col(f"n{k}"), F.lit(0)) for k in range(folds)), false / F.nullif(count, F.lit(0)))
+
+    # Every row has one value in a column, so one column's values sum to all rows.
+    whole = found.where(F.col("feature") == columns[0]).agg(*(F.sum(f"{x}{k}").alias(f"{x}{k}") for x in "nk" for k in range(folds)))
+    overall = F.array(*(F.lit(v).cast("double") for v in whole.select(means).first()[0]))
+    sizes = {r["feature"]: r["size"] for r in found.groupBy("feature").agg(table_bytes("value").alias("size")).collect()}
     for column in columns:
-        found = kept(train.groupBy(F.col(column).alias("_value")).agg(*sums))
-        rows = lookup_join(rows, found, column, "_value").withColumn(f"{column}_rate", F.coalesce(rate(F.col("n"), F.col("k")), overall)).drop("n", "k")
+        learned = found.where(F.col("feature") == column).select(F.col("value").alias("_value"), means.alias("_means"))
+        rate = F.coalesce(F.col("_means")[F.col("fold")], overall[F.col("fold")])
+        rows = lookup_join(rows, learned, column, "_value", sizes.get(column, 0)).withColumn(f"{column}_rate", rate).drop("_means")
     return rows.drop("fold")

@@ -108,7 +108,7 @@ def out_of_fold_encoding(spark: SparkSession, folder: str, output: str | None =
     counts; its report over the test rows goes to ``output``.
     """
     rows = valid_statements(spark, folder).select("line_id", "split", label_binary("verdict").alias("label"), *CATEGORY_COLUMNS, *(parse_count(c).alias(c) for c in COUNT_COLUMNS))
-    encoded = kept(encoding.out_of_fold_rates(kept(rows)))
+    encoded = kept(encoding.out_of_fold_rates(kept(rows)).drop(*CATEGORY_COLUMNS))
     rates = [f"{c}_rate" for c in CATEGORY_COLUMNS]
     examples = encoded.na.drop(subset=rates).select("split", F.col("label").cast("double").alias("label"), feature_array([*rates, *COUNT_COLUMNS]).alias("features"))
     if not examples.where("split = 'train'").isEmpty():

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from oracle import assert_same, duck
 
-from factsift.operators import bootstrap, history, importance, isotonic, metrics, ordinal, topics
+from factsift.operators import bootstrap, encoding, history, importance, isotonic, metrics, ordinal, topics
 from factsift.plans import insight_queries as iq
 from factsift.plans.cleaning_queries import LABELED_EXAMPLES_SQL
 from factsift.plans.evaluation_queries import METRICS_REPORT_SQL
@@ -65,19 +65,37 @@ def test_history_counts_only_earlier_train_verdicts(spark):
     assert {r["line_id"]: r["false_before"] for r in got.collect()} == {1: 0, 2: 0, 3: 2, 4: 2, 5: 0, 6: 0}
 
 
-def test_history_reads_the_statements_once_for_counts_and_once_for_models(spark, small_dir, monkeypatch):
-    rows, read = tables.statements(spark, small_dir), spark.sparkContext.accumulator(0)
+def counted(rows, read):
+    """``rows`` that add to the accumulator ``read`` how many of them were computed."""
 
-    def counted(batches):
+    def pass_on(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    monkeypatch.setattr(tables, "statements", lambda *_: rows.mapInArrow(counted, rows.schema))
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def test_history_reads_the_statements_once_for_counts_and_once_for_models(spark, small_dir, monkeypatch):
+    rows, read = tables.statements(spark, small_dir), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(tables, "statements", lambda *_: counted(rows, read))
     assert_same(iq.speaker_history_as_of(spark, small_dir), small_dir, iq.SPEAKER_HISTORY_AS_OF_SQL)
     assert read.value == 2 * rows.count()
 
 
+def test_rates_of_all_columns_are_learned_in_one_pass(spark):
+    rows = [(0, "train", 1, None, "x"), (1, "train", 0, None, "x"), (1, "train", 0, None, "x"), (2, "train", 1, "", "y"), (3, "test", 1, None, "z"), (4, None, 0, "", None)]
+    rows, read = spark.createDataFrame(rows, "line_id bigint, split string, label int, a string, b string"), spark.sparkContext.accumulator(0)
+    got = encoding.out_of_fold_rates(counted(rows, read), ["a", "b"]).collect()
+    assert sorted((r["line_id"], r["a_rate"], r["b_rate"]) for r in got) == [(0, 0, 0), (1, 1, 1), (1, 1, 1), (2, 1 / 3, 1 / 3), (3, 1 / 3, 0.5), (4, 1, 0.5)]
+    assert read.value == 2 * 6  # once to learn, once to encode
+
+
+def test_rates_without_train_rows_are_null(spark):
+    rows = spark.createDataFrame([(1, "test", 1, "x")], "line_id bigint, split string, label int, a string")
+    assert [r["a_rate"] for r in encoding.out_of_fold_rates(rows, ["a"]).collect()] == [None]
+
+
 def test_history_keeps_null_speakers_and_copied_rows(spark):
     day = dt.datetime(2026, 1, 1)
     rows = [(1, "train", "false", None, day), (2, None, "false", None, day + dt.timedelta(1)), (3, "train", None, "", day), (3, "train", None, "", day), (4, "test", "", "", day + dt.timedelta(1))]
