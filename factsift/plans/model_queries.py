Scoring: find new category codes without shuffling all rows

Symptom: score_logistic_binary shuffled every statement twice, once to find category values missing from the code book and once to score.
Evidence: over 0.01 GB of input it shuffled 20 MB at 1,089 task seconds a GB; both shuffles removed copied rows, but a value's code depends only on its first line, which copies don't change.
Fix: new values are found on the statements as they are, so only the values themselves are shuffled; copies are still removed before scoring. The other queries that score with kept models use the same step.
Effect: at 1 GB of input CPU 859 -> 594 s, shuffle 1.96 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 325 -> 325 MB; at 6 GB of input CPU 3530 -> 2752 s, shuffle 11.87 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.23 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 682 -> 645 s, shuffle 1.94 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.20 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 325 -> 325 MB.

@@ -103,7 +103,9 @@ def coded_valid_rows(
     """Valid statement rows with features coded by the extended kept code book.
 
     The code book is extended over all statements (whatever their counts),
-    then rows with an invalid count are left out.  ``raw_copies`` maps new
+    then rows with an invalid count are left out.  New values are coded by their
+    first line, which copies don't change, so they are found without removing
+    copies, a shuffle of all rows.  ``raw_copies`` maps new
     column names to category columns whose value is kept uncoded beside the
     features.
     """
@@ -111,7 +113,7 @@ def coded_valid_rows(
     rows = unique_statements(spark, folder, ["split", "verdict", *CATEGORY_COLUMNS, *COUNT_COLUMNS, *extra])
     if raw_copies:
         rows = rows.select("*", *[F.col(src).alias(name) for name, src in raw_copies.items()])
-    book = upsert_code_book(tables.code_book(spark, folder), rows.select("line_id", "split", *CATEGORY_COLUMNS))
+    book = upsert_code_book(tables.code_book(spark, folder), tables.statements(spark, folder).select("line_id", "split", *CATEGORY_COLUMNS))
     valid = rows.where(all_counts_valid())
     return _features(apply_codes(valid, kept(book)))
 

@@ -23,3 +23,15 @@ def test_query_matches_sql(spark, mid_dir, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_new_codes_are_found_without_removing_copies(spark, small_dir, monkeypatch):
+    extended, plans = mq.upsert_code_book, []
+
+    def extend(book, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return extended(book, rows.union(rows))
+
+    monkeypatch.setattr(mq, "upsert_code_book", extend)
+    assert_same(mq.score_logistic_binary(spark, small_dir), small_dir, mq.SCORE_LOGISTIC_BINARY_SQL)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
